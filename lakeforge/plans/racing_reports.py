@@ -60,7 +60,12 @@ def standings(
 
 def driver_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season standings per driver over current results with a known race and driver."""
-    res = _current(spark, data_dir).select(
+    return driver_standings_from(spark, data_dir, read_table(spark, data_dir, "results"))
+
+
+def driver_standings_from(spark: SparkSession, data_dir: str, results: DataFrame) -> DataFrame:
+    """Driver standings over the current version of the given results rows."""
+    res = current_results(results).select(
         F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "points", "position"
     )
     scored = res.join(race_years(spark, data_dir), "race_id").join(
@@ -128,9 +133,16 @@ FROM s JOIN constructors c ON s.constructor_id = c.constructorId
 """
 
 
-def season_comparison(spark: SparkSession, data_dir: str, season_a: int = 2020, season_b: int = 2021) -> DataFrame:
-    """Drivers in both seasons' standings, with points, wins and rank side by side."""
+def season_comparison(
+    spark: SparkSession, data_dir: str, season_a: int | None = None, season_b: int | None = None
+) -> DataFrame:
+    """Drivers in both seasons' standings, with points, wins and rank side by side.
+
+    Without seasons given, the two newest seasons with standings are compared."""
     st = driver_standings(spark, data_dir)
+    if season_a is None or season_b is None:
+        newest = [r[0] for r in st.select("race_year").distinct().orderBy(F.desc("race_year")).limit(2).collect()]
+        season_b, season_a = newest[0], newest[-1]
     a = st.filter(F.col("race_year") == season_a).select(
         "driver_id", "driver_name", F.col("total_points").alias("total_points_a"),
         F.col("wins").alias("wins_a"), F.col("rank").alias("rank_a"),
@@ -147,7 +159,8 @@ WITH st AS ({DRIVER_STANDINGS_SQL})
 SELECT a.driver_id, a.driver_name, a.total_points AS total_points_a, a.wins AS wins_a, a.rank AS rank_a,
        b.total_points AS total_points_b, b.wins AS wins_b, b.rank AS rank_b
 FROM st a JOIN st b ON a.driver_id = b.driver_id
-WHERE a.race_year = 2020 AND b.race_year = 2021
+WHERE b.race_year = (SELECT max(race_year) FROM st)
+  AND a.race_year = (SELECT max(race_year) FROM st WHERE race_year < (SELECT max(race_year) FROM st))
 """
 
 # ---------------------------------------------------------------- era-neutral scores
@@ -160,9 +173,12 @@ def calculated_results(spark: SparkSession, data_dir: str, top: int = 10) -> Dat
     a later correction that falls out of it leaves the earlier row in place, as an
     insert-or-update merge without a delete clause would.
     """
-    res = read_table(spark, data_dir, "results").filter(
-        F.col("position").isNotNull() & (F.col("position") <= top)
-    )
+    return scored_results(spark, data_dir, read_table(spark, data_dir, "results"), top)
+
+
+def scored_results(spark: SparkSession, data_dir: str, results: DataFrame, top: int = 10) -> DataFrame:
+    """Era-neutral scores over the given results rows (one batch, several, or all)."""
+    res = results.filter(F.col("position").isNotNull() & (F.col("position") <= top))
     res = latest_per_key(
         res.select(
             F.col("driverId").alias("driver_id"), F.col("raceId").alias("race_id"),

@@ -19,6 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeforge.operators.dedup import latest_per_key
 from lakeforge.operators.merge import upsert
 from lakeforge.session import fresh_dir
 
@@ -60,12 +61,14 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
 
 def upsert_partitioned(
     spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str],
-    columns: Sequence[str] | None = None,
+    columns: Sequence[str] | None = None, newest_by: str | None = None,
 ) -> None:
     """Create the table from ``source`` on first use, else upsert ``source`` by ``keys``.
 
     Only partitions the source touches are read and rewritten.  The partition columns must
-    be fixed by the key (a key never moves between partitions).
+    be fixed by the key (a key never moves between partitions).  With ``newest_by`` the row
+    with the greater value of that column wins instead of the source row, so rerunning an
+    older batch after a newer one changes nothing.
     """
     columns = list(columns or source.columns)
     source = source.select(*columns)
@@ -74,8 +77,15 @@ def upsert_partitioned(
         overwrite(source, path, partition_by)
         return
     touched = source.select(*partition_by).distinct()
-    current = target.join(touched, list(partition_by), "left_semi").select(*columns)
-    merged = stage(upsert(current, source, keys), "upsert")
+    types = dict(source.dtypes)
+    current = target.join(touched, list(partition_by), "left_semi").select(
+        *[F.col(c).cast(types[c]).alias(c) for c in columns]
+    )
+    if newest_by is None:
+        merged = upsert(current, source, keys)
+    else:
+        merged = latest_per_key(current.unionByName(source), keys, newest_by)
+    merged = stage(merged, "upsert")
     replace_partitions(merged.select(*columns), path, partition_by)
 
 
@@ -90,6 +100,16 @@ def replace_matching_partitions(
     replace_partitions(stage(source, "partitions"), path, partition_by)
 
 
+def read_as(spark: SparkSession, path: str, like: DataFrame | dict[str, str]) -> DataFrame:
+    """Read a (partitioned) table with the column order and types of ``like``; partition
+    values read back from folder names are cast to their original types."""
+    types = dict(like.dtypes) if isinstance(like, DataFrame) else like
+    table = read_path(spark, path)
+    if table is None:
+        return spark.createDataFrame([], ", ".join(f"`{c}` {t}" for c, t in types.items()))
+    return table.select(*[F.col(c).cast(t).alias(c) for c, t in types.items()])
+
+
 def partition_counts(spark: SparkSession, path: str, partition_col: str) -> DataFrame:
     """Rows per partition value, read from the folder layout (the scan is pruned per value)."""
     return spark.read.parquet(path).groupBy(partition_col).agg(F.count(F.lit(1)).alias("rows"))

@@ -27,6 +27,7 @@ CASES = [
     (rr.grid_finish_statistics, rr.GRID_FINISH_STATISTICS_SQL),
     (rr.clean_result_values, rr.CLEAN_RESULT_VALUES_SQL),
     (rr.season_points, rr.SEASON_POINTS_SQL),
+    (rr.season_comparison, rr.SEASON_COMPARISON_SQL),
 ]
 
 
