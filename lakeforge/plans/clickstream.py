@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeforge.functions import times
 from lakeforge.operators.profile import describe_by
+from lakeforge.operators.records import fill_generated
 from lakeforge.sources.tables import read_table
 
 
@@ -535,3 +536,22 @@ WITH e AS (SELECT event_type, CASE WHEN json_valid(props) AND json_type(props, '
 SELECT event_type, count(*) AS events, count(k) AS with_k, CAST(sum(k) AS BIGINT) AS k_sum, max(k) AS k_max
 FROM e GROUP BY event_type
 """
+
+
+# ---------------------------------------------------------------- generated event date
+
+
+def event_date_rule() -> Column:
+    """The generated event date: UTC date of the event time in microseconds."""
+    return times.utc_date_of_micros(F.col("event_timestamp"))
+
+
+def generated_event_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event with its generated event date (computed, as no value is supplied)."""
+    rows = events(spark, data_dir).select("user_id", "event_timestamp")
+    return fill_generated(rows, "event_date", event_date_rule())
+
+
+GENERATED_EVENT_DATE_SQL = """
+SELECT user_id, event_timestamp, CAST(make_timestamp(event_timestamp) AS DATE) AS event_date FROM web_events
+"""

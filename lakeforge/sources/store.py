@@ -110,6 +110,27 @@ def read_as(spark: SparkSession, path: str, like: DataFrame | dict[str, str]) ->
     return table.select(*[F.col(c).cast(t).alias(c) for c, t in types.items()])
 
 
+def append_conforming(spark: SparkSession, path: str, batch: DataFrame, evolve: bool = False) -> DataFrame:
+    """Append ``batch`` to the table at ``path`` by column name, checking its schema first.
+
+    A batch with new columns is rejected (the table is left unchanged) unless ``evolve`` is
+    on; then the table is rewritten with the new columns, NULL for the old rows."""
+    from lakeforge.operators.quality import conform, schema_differences
+
+    table = read_path(spark, path)
+    if table is None:
+        overwrite(batch, path)
+        return spark.read.parquet(path)
+    combined = conform(table, batch, evolve)
+    added, _ = schema_differences(table.schema, batch.schema)
+    if added:
+        staged = stage(combined, "evolved")
+        overwrite(staged, path)
+    else:
+        batch.select(*table.columns).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
 def partition_counts(spark: SparkSession, path: str, partition_col: str) -> DataFrame:
     """Rows per partition value, read from the folder layout (the scan is pruned per value)."""
     return spark.read.parquet(path).groupBy(partition_col).agg(F.count(F.lit(1)).alias("rows"))

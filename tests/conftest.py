@@ -9,6 +9,7 @@ import tempfile
 import duckdb
 import pandas as pd
 import pytest
+from pyspark.sql import Row
 
 from lakeforge.session import local_session
 
@@ -57,6 +58,8 @@ def _norm(v):
         return round(v, 6)
     if hasattr(v, "as_py"):
         v = v.as_py()
+    if isinstance(v, Row):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
