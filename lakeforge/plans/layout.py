@@ -191,3 +191,6 @@ def raw_layer_tables(spark: SparkSession, data_dir: str, database: str = "raw_la
 RAW_LAYER_TABLES_SQL = " UNION ALL ".join(
     f"SELECT '{n}' AS table_name, count(*) AS row_count, true AS is_external FROM {n}" for n in RACING_SCHEMAS
 )
+
+# Every clickstream row as stored: what an export, compaction or clustering must give back.
+EVENT_ROWS_SQL = "SELECT * FROM web_events"

@@ -38,6 +38,12 @@ SHOP_SCHEMAS = {
 }
 
 
+SHARED_SCHEMAS = {
+    "events": "event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT, event_type STRING, value DOUBLE, props STRING",
+    "customer": "c_custkey BIGINT, c_name STRING, c_nationkey INT, c_acctbal DOUBLE, c_mktsegment STRING",
+}
+
+
 def schema_of(name: str) -> StructType:
-    ddl = RACING_SCHEMAS.get(name) or SHOP_SCHEMAS[name]
+    ddl = RACING_SCHEMAS.get(name) or SHOP_SCHEMAS.get(name) or SHARED_SCHEMAS[name]
     return StructType.fromDDL(ddl)

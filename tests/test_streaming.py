@@ -109,3 +109,39 @@ def test_typed_customer_stream(spark):
     folder = data_dir("odd")
     assert_same(shop.customer_feed_typed_stream(spark, folder), duck(folder), customers.CUSTOMER_FEED_TYPED_SQL)
     assert F is not None
+
+
+def test_readings_two_streams_match_sql(spark):
+    from lakeforge.streaming import analytics
+
+    for scale in ("sf0.01", "odd"):
+        folder = data_dir(scale)
+        assert_same(analytics.daily_reading_mean(spark, folder), duck(folder), analytics.DAILY_READING_MEAN_SQL)
+
+
+def test_window_counts_stream_equals_batch(spark):
+    from lakeforge.plans import clickstream
+    from lakeforge.streaming import analytics
+
+    folder = data_dir("odd")
+    events = read_table(spark, folder, "web_events").cache()
+    src = fresh_dir(spark, "src")
+    layout = shop.ShopLayout(fresh_dir(spark, "win"))
+    _split(spark, events, 3, src, 0, 2)
+    analytics.window_counts_stream(spark, src, layout)
+    _split(spark, events, 3, src, 2, 3)
+    got = analytics.window_counts_stream(spark, src, layout)
+    assert_same(got, duck(folder), clickstream.USER_WINDOW_COUNTS_SQL)
+
+
+def test_city_purchases_stream_equals_batch(spark):
+    from lakeforge.plans import clickstream
+    from lakeforge.streaming import analytics
+
+    folder = data_dir("odd")
+    events = read_table(spark, folder, "web_events").cache()
+    src = fresh_dir(spark, "src")
+    _split(spark, events, 2, src)
+    cities = clickstream.busiest_purchase_city(events)
+    got = analytics.city_purchases_stream(spark, src, cities, shop.ShopLayout(fresh_dir(spark, "city")))
+    assert_same(got, duck(folder), clickstream.CITY_DAILY_SALES_SQL)
