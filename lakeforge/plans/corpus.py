@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.functions import text
+from lakeforge.session import spread
 from lakeforge.sources.tables import read_table
 
 # A word: a maximal run of Unicode letters, numbers or underscore.
 WORD = r"[\p{L}\p{N}_]+"
-# A word immediately followed by an exclamation mark.
-WORD_BEFORE_BANG = r"([\p{L}\p{N}_]+)!"
+# A word immediately followed by an exclamation mark.  Matching starts only at a word's
+# first character (lookbehind) and the run is possessive, so a word that is not followed
+# by '!' is rejected in one pass instead of being retried from each of its characters.
+WORD_BEFORE_BANG = r"(?<![\p{L}\p{N}_])([\p{L}\p{N}_]++)!"
 
 
 def pattern_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -28,7 +31,7 @@ def pattern_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def corpus_pattern_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pattern_counts(read_table(spark, data_dir, "documents"))
+    return pattern_counts(spread(read_table(spark, data_dir, "documents")))
 
 
 CORPUS_PATTERN_COUNTS_SQL = r"""
@@ -50,7 +53,7 @@ def words_before_bang(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def corpus_pattern_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return words_before_bang(read_table(spark, data_dir, "documents"))
+    return words_before_bang(spread(read_table(spark, data_dir, "documents")))
 
 
 CORPUS_PATTERN_MATCHES_SQL = r"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeforge.functions import times
 from lakeforge.session import fresh_dir
-from lakeforge.sources import files
+from lakeforge.sources import files, store
 from lakeforge.sources.schemas import RACING_SCHEMAS, schema_of
 from lakeforge.sources.tables import read_table, table_path
 
@@ -42,10 +42,9 @@ def with_event_date(df: DataFrame) -> DataFrame:
 def write_by_date(df: DataFrame, folder: str) -> None:
     """One sub-folder per UTC event date.
 
-    Rows are first clustered by the partition value so each task writes few folders and
-    each folder gets few files."""
+    Rows are first hash-partitioned on the date so each folder is written by one task."""
     dated = with_event_date(df)
-    dated.repartition("event_date").write.mode("overwrite").partitionBy("event_date").parquet(folder)
+    store.clustered_for(dated, ["event_date"]).write.mode("overwrite").partitionBy("event_date").parquet(folder)
 
 
 def events_by_date_partitions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

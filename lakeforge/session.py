@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on; all can be changed at run time on an existing session.
 RUNTIME_CONF = {
@@ -62,3 +62,13 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread CPU-heavy row work over every core when the scan yields fewer partitions.
+
+    Large inputs already arrive in many splits and are left alone (no extra shuffle); a few
+    big files with single row groups are round-robin repartitioned to the default
+    parallelism before expensive per-row expressions (regex, JSON)."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

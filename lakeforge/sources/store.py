@@ -34,8 +34,18 @@ def read_path(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def clustered_for(df: DataFrame, partition_by: Sequence[str] | None) -> DataFrame:
+    """Hash-partition rows on their partition value before a partitioned write: each value
+    is written by one task (one file per folder) and the write runs with the session's
+    shuffle parallelism instead of one task per input file."""
+    if not partition_by:
+        return df
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *partition_by)
+
+
 def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = clustered_for(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -52,7 +62,7 @@ def stage(df: DataFrame, name: str = "staging") -> DataFrame:
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Overwrite only the partitions present in ``df``; others keep their files."""
     (
-        df.write.mode("overwrite")
+        clustered_for(df, partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
