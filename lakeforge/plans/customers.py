@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -546,3 +547,45 @@ REDACT_CUSTOMER_VIEW_SQL = f"""
 WITH cur AS ({CUSTOMERS_CURRENT_SQL})
 SELECT customer_id, 'REDACTED' AS name, 'REDACTED' AS email, 'REDACTED' AS address, state, 'REDACTED' AS zip_code FROM cur
 """
+
+# ---------------------------------------------------------------- user-defined functions
+
+
+def first_letter(email: str | None) -> str | None:
+    """First character of an e-mail as stored; NULL for NULL or empty text."""
+    return email[0] if email else None
+
+
+def first_letter_udf():
+    """Row-at-a-time Python UDF of ``first_letter`` (the slow path, kept for SQL callers)."""
+    return F.udf(first_letter, "string")
+
+
+def first_letter_vectorized():
+    """The same rule as an Arrow-batched pandas UDF: one call per batch of rows."""
+
+    @F.pandas_udf("string")
+    def first_letters(emails: pd.Series) -> pd.Series:
+        out = emails.str.slice(0, 1)
+        return out.where(out.str.len() > 0, None)
+
+    return first_letters
+
+
+def register_first_letter(spark: SparkSession, name: str = "email_initial") -> None:
+    """Make the Python rule callable from SQL as ``name(email)``."""
+    spark.udf.register(name, first_letter, "string")
+
+
+def email_initial_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current customers per first letter of their e-mail, through the vectorized UDF."""
+    cur = customers_current(spark, data_dir)
+    return cur.groupBy(first_letter_vectorized()(F.col("email")).alias("initial")).agg(
+        F.count(F.lit(1)).alias("customers")
+    )
+
+
+EMAIL_INITIAL_COUNTS_SQL = f"""
+WITH cur AS ({CUSTOMERS_CURRENT_SQL})
+SELECT CASE WHEN email = '' THEN NULL ELSE substr(email, 1, 1) END AS initial, count(*) AS customers FROM cur GROUP BY 1
+"""

@@ -131,3 +131,18 @@ def test_masks_keep_short_values(spark):
     df = spark.createDataFrame([("ab",), ("abc",), (None,), ("é@xyz",)], "e string")
     got = df.select(mask_keep_tail(F.col("e")).alias("m"), mask_fixed_tail(F.col("e")).alias("f")).collect()
     assert [(r.m, r.f) for r in got] == [("ab", "ab"), ("*bc", "******bc"), (None, None), ("***yz", "******yz")]
+
+
+def test_email_initials_same_through_every_udf(spark):
+    folder = data_dir("odd")
+    assert_same(cu.email_initial_counts(spark, folder), duck(folder), cu.EMAIL_INITIAL_COUNTS_SQL)
+    cu.register_first_letter(spark)
+    cur = cu.customers_current(spark, folder)
+    cur.createOrReplaceTempView("current_customers_udf")
+    via_sql = spark.sql("SELECT email_initial(email) AS i, count(*) AS n FROM current_customers_udf GROUP BY 1")
+    via_row = cur.groupBy(cu.first_letter_udf()(F.col("email")).alias("i")).agg(F.count(F.lit(1)).alias("n"))
+    via_vec = cur.groupBy(cu.first_letter_vectorized()(F.col("email")).alias("i")).agg(F.count(F.lit(1)).alias("n"))
+    assert rows_of_spark(via_sql) == rows_of_spark(via_row) == rows_of_spark(via_vec)
+    edge = spark.createDataFrame([("",), (None,), ("ébc",)], "email string")
+    got = [r.i for r in edge.select(cu.first_letter_vectorized()(F.col("email")).alias("i")).collect()]
+    assert got == [None, None, "é"]

@@ -145,3 +145,10 @@ def test_city_purchases_stream_equals_batch(spark):
     cities = clickstream.busiest_purchase_city(events)
     got = analytics.city_purchases_stream(spark, src, cities, shop.ShopLayout(fresh_dir(spark, "city")))
     assert_same(got, duck(folder), clickstream.CITY_DAILY_SALES_SQL)
+
+
+def test_run_log_rows_and_lineage(spark):
+    folder = data_dir("odd")
+    got = shop.pipeline_run_log(spark, folder)
+    assert got.select("update_id").distinct().count() == 1
+    assert_same(got.drop("update_id"), duck(folder), shop.PIPELINE_RUN_LOG_SQL)
