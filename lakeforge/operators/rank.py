@@ -18,11 +18,29 @@ def rank_within(df: DataFrame, partition: Sequence[str], order: Sequence[Column]
 
 
 def rank_all(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
-    """SQL ``rank()`` over all rows.
-
-    Spark evaluates an unpartitioned window in one task, so apply it only to aggregated
-    results with one row per entity (a leaderboard), never to raw fact rows.
-    """
+    """SQL ``rank()`` over all rows, computed in parallel.
+
+    Rows are range-partitioned on the sort key, so equal keys share a partition and the
+    partitions come out in key order.  Each partition ranks its own rows; adding the number
+    of rows in all earlier partitions gives the global rank.  The offsets table has one row
+    per partition, so broadcasting it is bounded by the partition count, not the data.
+    The ranged rows are checkpointed (to the shared checkpoint folder) so both uses read
+    one materialized copy instead of recomputing the input."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *order).withColumn("__pid", F.spark_partition_id()).checkpoint()
+    local = ranged.withColumn("__local", F.rank().over(Window.partitionBy("__pid").orderBy(*order)))
+    sizes = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__pid", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    return (
+        local.join(F.broadcast(offsets), "__pid")
+        .withColumn(name, (F.col("__local") + F.col("__offset")).cast("int"))
+        .drop("__pid", "__local", "__offset")
+    )
+
+
+def rank_all_single_task(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """``rank()`` over an unpartitioned window (one task); the reference for ``rank_all``."""
     return df.withColumn(name, F.rank().over(Window.orderBy(*order)))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeforge.functions import text, times
 from lakeforge.operators.dedup import earliest_per_key, latest_per_key, one_per_key
+from lakeforge.operators.profile import describe_by
 from lakeforge.operators.rank import rank_all, rank_within, top_k
 from lakeforge.sources.tables import read_table
 
@@ -390,24 +391,12 @@ FROM p GROUP BY raceId, driverId
 def lap_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per circuit: count, mean, sample deviation, min, exact quartiles (linear interpolation), max of lap ms."""
     laps = read_table(spark, data_dir, "lap_times").select("raceId", "milliseconds")
-    races = read_table(spark, data_dir, "races").select("raceId", "circuitId")
-    ms = F.col("milliseconds")
-    return (
-        laps.join(races, "raceId")
-        .groupBy(F.col("circuitId").alias("circuit_id"))
-        .agg(
-            F.count(ms).alias("laps"),
-            F.avg(ms).alias("mean_ms"),
-            F.stddev_samp(ms).alias("std_ms"),
-            F.min(ms).cast("int").alias("min_ms"),
-            F.percentile(ms, [0.25, 0.5, 0.75]).alias("q"),
-            F.max(ms).cast("int").alias("max_ms"),
-        )
-        .select(
-            "circuit_id", "laps", "mean_ms", "std_ms", "min_ms",
-            F.col("q")[0].alias("p25_ms"), F.col("q")[1].alias("p50_ms"), F.col("q")[2].alias("p75_ms"),
-            "max_ms",
-        )
+    races = read_table(spark, data_dir, "races").select("raceId", F.col("circuitId").alias("circuit_id"))
+    profile = describe_by(laps.join(races, "raceId"), ["circuit_id"], "milliseconds")
+    return profile.select(
+        "circuit_id", F.col("n").alias("laps"), F.col("mean").alias("mean_ms"), F.col("std").alias("std_ms"),
+        F.col("min").cast("int").alias("min_ms"), F.col("p25").alias("p25_ms"), F.col("p50").alias("p50_ms"),
+        F.col("p75").alias("p75_ms"), F.col("max").cast("int").alias("max_ms"),
     )
 
 
