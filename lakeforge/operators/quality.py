@@ -128,3 +128,11 @@ def conform(table: DataFrame, batch: DataFrame, evolve: bool) -> DataFrame:
     if added and not evolve:
         raise SchemaMismatch(f"batch adds columns {', '.join(added)}; enable schema evolution to accept them")
     return table.unionByName(batch, allowMissingColumns=True)
+
+
+def type_with_sentinels(df: DataFrame, types: dict[str, str], sentinel: str = "NA", fill=0) -> DataFrame:
+    """Type text columns, turning the ``sentinel`` text into ``fill`` and unparseable text
+    into NULL (``CASE WHEN c = 'NA' THEN 0 ELSE try_cast(c)``)."""
+    return df.withColumns({
+        c: F.when(F.col(c) == sentinel, F.lit(fill).cast(t)).otherwise(F.col(c).try_cast(t)) for c, t in types.items()
+    })

@@ -34,6 +34,12 @@ def read_path(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def partition_last(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Move partition columns to the end, the column order of a partitioned table, so a
+    positional ``INSERT`` lines columns up."""
+    return df.select(*[c for c in df.columns if c not in partition_by], *partition_by)
+
+
 def clustered_for(df: DataFrame, partition_by: Sequence[str] | None) -> DataFrame:
     """Hash-partition rows on their partition value before a partitioned write: each value
     is written by one task (one file per folder) and the write runs with the session's

@@ -55,3 +55,24 @@ def test_exact_percentiles_equal_single_task_percentile(spark, seed):
         assert a[:2] == b[:2]
         for x, y in zip(a[2:], b[2:]):
             assert (x is None and y is None) or abs(x - y) < 1e-9
+
+
+def test_sentinels_typed_as_fill_values(spark):
+    from lakeforge.operators.quality import type_with_sentinels
+
+    # made-up movie rows with 'NA' budgets
+    df = spark.createDataFrame([("a", "NA", "7.5"), ("b", "1000", "x"), ("c", None, "6")], "title string, budget string, rating string")
+    got = type_with_sentinels(df, {"budget": "bigint", "rating": "double"}).collect()
+    assert [(r.budget, r.rating) for r in got] == [(0, 7.5), (1000, None), (None, 6.0)]
+
+
+def test_pipe_delimited_landing_file(spark, tmp_path):
+    from lakeforge.sources.files import read_landing
+
+    folder = tmp_path / "circuits"
+    folder.mkdir()
+    # made-up circuit row, pipe-delimited
+    (folder / "part-0.csv").write_text("circuitId|circuitRef|name|location|country|lat|lng|alt|url\n"
+                                       "1|ring|Ring|Town|Land|1.5|2.5|10|u\n")
+    rows = read_landing(spark, str(tmp_path), "circuits", sep="|").collect()
+    assert rows[0].circuitRef == "ring" and rows[0].alt == 10
