@@ -14,6 +14,8 @@ ascending order equal one catch-up run over all of them.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -204,19 +206,28 @@ DIMENSIONS = ("circuits", "races", "constructors", "drivers")
 FACTS = ("results", "pit_stops", "lap_times", "qualifying")
 
 
+def run_together(steps: list[Callable[[], object]]) -> list:
+    """Submit independent loads from several threads so their Spark jobs overlap; the first
+    failure is raised after all steps have finished."""
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        futures = [pool.submit(step) for step in steps]
+    return [f.result() for f in futures]
+
+
 def ingest_all(
     spark: SparkSession, data_dir: str, layer: Layer, file_date: dt.date, data_source: str = DEFAULT_SOURCE,
     catch_up: bool = True,
 ) -> DataFrame:
     """The four full loads, then the four fact loads for ``file_date`` (with ``catch_up``, every
-    batch up to it).  Each step is idempotent, so a run stopped part-way can simply be repeated."""
-    for name in DIMENSIONS:
-        load_dimension(spark, data_dir, name, layer, data_source, file_date)
-    for name in FACTS:
-        if catch_up:
-            load_fact(spark, data_dir, name, layer, data_source, up_to=file_date)
-        else:
-            load_fact(spark, data_dir, name, layer, data_source, file_date=file_date)
+    batch up to it).  Loads of different tables are independent and run concurrently; each is
+    idempotent, so a run stopped part-way can simply be repeated."""
+    run_together([
+        lambda n=name: load_dimension(spark, data_dir, n, layer, data_source, file_date) for name in DIMENSIONS
+    ])
+    if catch_up:
+        run_together([lambda n=name: load_fact(spark, data_dir, n, layer, data_source, up_to=file_date) for name in FACTS])
+    else:
+        run_together([lambda n=name: load_fact(spark, data_dir, n, layer, data_source, file_date=file_date) for name in FACTS])
     counts = [(n, spark.read.parquet(layer.table(n)).count()) for n in DIMENSIONS + FACTS]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
@@ -275,9 +286,10 @@ def race_results_wide(spark: SparkSession, data_dir: str, data_source: str = DEF
     """Presentation race results over a freshly loaded processed layer."""
     layer = Layer(fresh_dir(spark, "racing"))
     last = latest_batch_date(spark, data_dir)
-    for name in ("circuits", "races", "constructors", "drivers"):
-        load_dimension(spark, data_dir, name, layer, data_source, last)
-    load_fact(spark, data_dir, "results", layer, data_source, up_to=last)
+    run_together(
+        [lambda n=name: load_dimension(spark, data_dir, n, layer, data_source, last) for name in DIMENSIONS]
+        + [lambda: load_fact(spark, data_dir, "results", layer, data_source, up_to=last)]
+    )
     return refresh_race_results(spark, layer, up_to=last)
 
 
@@ -289,20 +301,19 @@ CALCULATED_KEYS = ["driver_id", "race_id"]
 
 def merge_calculated(spark: SparkSession, scored: DataFrame, path: str) -> DataFrame:
     """Merge scored results into the audited table: update matches (stamping updated_date),
-    insert new rows (stamping created_date).  The table is created on first use."""
+    insert new rows (stamping created_date).  The table is created on first use and is
+    partitioned by season; a batch rewrites only the seasons it touches."""
     src = latest_per_key(scored.select(*CALCULATED_COLUMNS, "file_date"), CALCULATED_KEYS, "file_date").drop("file_date")
-    target = store.read_path(spark, path)
-    if target is None:
+    if store.read_path(spark, path) is None:
         first = src.withColumns({"created_date": F.current_timestamp(), "updated_date": F.lit(None).cast("timestamp")})
-        store.overwrite(first, path)
-        return spark.read.parquet(path)
+        store.overwrite(first, path, ["race_year"])
+        return store.read_as(spark, path, first)
     clauses = [
         WhenMatched("update", None, {**{c: f"s.{c}" for c in CALCULATED_COLUMNS}, "updated_date": "current_timestamp()"}),
         WhenNotMatched(None, {**{c: f"s.{c}" for c in CALCULATED_COLUMNS}, "created_date": "current_timestamp()"}),
     ]
-    merged = store.stage(merge(target, src, CALCULATED_KEYS, clauses, check_source=False), "calculated")
-    store.overwrite(merged, path)
-    return spark.read.parquet(path)
+    table = store.merge_partitioned(spark, src, path, CALCULATED_KEYS, clauses, ["race_year"])
+    return table.select(*CALCULATED_COLUMNS, "created_date", "updated_date")
 
 
 def calculated_race_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,23 +346,22 @@ def standings_batch_refresh(spark: SparkSession, data_dir: str, file_date: dt.da
 
 def accumulate_points(spark: SparkSession, batch: DataFrame, races: DataFrame, path: str) -> DataFrame:
     """Add one or more results batches to the stored season points: matched keys get the
-    batch sums added (and their batch count increased), new keys are inserted."""
+    batch sums added (and their batch count increased), new keys are inserted.  The table is
+    partitioned by season, and a batch rewrites only its seasons."""
     src = (
         batch.join(races, "raceId")
         .groupBy(F.col("race_year").cast("int").alias("race_year"), F.col("driverId").alias("driver_id"))
         .agg(F.sum(F.col("points").cast("double")).alias("points"), F.count_distinct("file_date").alias("batches"))
     )
-    target = store.read_path(spark, path)
-    if target is None:
-        store.overwrite(src, path)
-        return spark.read.parquet(path)
+    if store.read_path(spark, path) is None:
+        store.overwrite(src, path, ["race_year"])
+        return store.read_as(spark, path, src)
     clauses = [
         WhenMatched("update", None, {"points": "t.points + s.points", "batches": "t.batches + s.batches"}),
         WhenNotMatched(),
     ]
-    merged = store.stage(merge(target, src, ["race_year", "driver_id"], clauses, check_source=False), "points")
-    store.overwrite(merged, path)
-    return spark.read.parquet(path)
+    table = store.merge_partitioned(spark, src, path, ["race_year", "driver_id"], clauses, ["race_year"])
+    return table.select(*src.columns)
 
 
 def season_points_accumulate(spark: SparkSession, data_dir: str) -> DataFrame:

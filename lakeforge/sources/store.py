@@ -105,6 +105,25 @@ def upsert_partitioned(
     replace_partitions(merged.select(*columns), path, partition_by)
 
 
+def merge_partitioned(
+    spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str], clauses, partition_by: Sequence[str],
+) -> DataFrame:
+    """Merge ``source`` into the partitioned table at ``path`` with ordered clauses, reading
+    and rewriting only the partitions the source touches (the partition columns must be fixed
+    by the key).  Returns the whole table."""
+    from lakeforge.operators.merge import merge
+
+    target = spark.read.parquet(path)
+    types = dict(target.dtypes)
+    touched = source.select(*partition_by).distinct()
+    current = target.join(touched, list(partition_by), "left_semi").select(
+        *[F.col(c).cast(types[c]).alias(c) for c in target.columns]
+    )
+    merged = stage(merge(current, source, keys, clauses, check_source=False), "merge")
+    replace_partitions(merged, path, partition_by)
+    return spark.read.parquet(path)
+
+
 def replace_matching_partitions(
     spark: SparkSession, source: DataFrame, path: str, partition_by: Sequence[str]
 ) -> None:
