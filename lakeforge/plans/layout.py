@@ -42,7 +42,8 @@ def with_event_date(df: DataFrame) -> DataFrame:
 def write_by_date(df: DataFrame, folder: str) -> None:
     """One sub-folder per UTC event date.
 
-    Rows are first hash-partitioned on the date so each folder is written by one task."""
+    Rows are first grouped by date (a rebalance that splits an oversized day) so each
+    folder gets few files."""
     dated = with_event_date(df)
     store.clustered_for(dated, ["event_date"]).write.mode("overwrite").partitionBy("event_date").parquet(folder)
 

@@ -41,13 +41,11 @@ def partition_last(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 
 def clustered_for(df: DataFrame, partition_by: Sequence[str] | None) -> DataFrame:
-    """Hash-partition rows on their partition value before a partitioned write: each value
-    is written by one task (one file per folder) and the write runs with the session's
-    shuffle parallelism instead of one task per input file."""
-    if not partition_by:
-        return df
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *partition_by)
+    """Group rows by their partition value before a partitioned write (few files per
+    folder).  A rebalance rather than a plain hash repartition: AQE splits a partition value
+    that holds an oversized share of the rows over several tasks and merges small ones, so a
+    hot value never lands whole in one writer."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
 
 
 def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
