@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.functions import times
-from lakeforge.session import fresh_dir
+from lakeforge.session import fresh_dir, spread
 from lakeforge.sources import files, store
 from lakeforge.sources.schemas import RACING_SCHEMAS, schema_of
 from lakeforge.sources.tables import read_table, table_path
@@ -31,7 +31,7 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
 def events_json_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the clickstream as JSON records and read the folder back with the declared schema."""
     out = folder or fresh_dir(spark, "events-json")
-    files.write_json_records(events(spark, data_dir), out)
+    files.write_json_records(spread(events(spark, data_dir)), out)
     return files.read_json_records(spark, out, schema_of("web_events"))
 
 

@@ -94,3 +94,16 @@ def test_merge_null_keys_never_match(spark):
     source = spark.createDataFrame([(None, "new")], "id int, v string")
     got = merge(target, source, ["id"], [WhenMatched("update"), WhenNotMatched()])
     assert sorted(r.v for r in got.collect()) == ["new", "old"]
+
+
+def test_viewer_sees_only_own_orders(spark):
+    from lakeforge.plans import customers
+
+    folder = data_dir("odd")
+    cur = customers.customers_current(spark, folder).filter(F.col("email").isNotNull())
+    someone = cur.orderBy("customer_id").first()
+    viewer = "  " + someone.email.upper() + " "
+    got = od.viewer_own_orders(spark, folder, viewer=viewer)
+    want = od.orders_insert_new(spark, folder).filter(F.col("customer_id") == someone.customer_id)
+    assert rows_of_spark(got) == rows_of_spark(want.select("order_id", "customer_id", "order_timestamp"))
+    assert od.viewer_own_orders(spark, folder, viewer="nobody@invalid.example").count() == 0
