@@ -1,8 +1,8 @@
 """Dataset layout and copies: JSON export, date partitions, compaction, clustering,
 independent copies with a two-way reconciliation, and external tables of a raw layer.
 
-Every rewrite goes to a new folder; readers are switched (a view re-pointed) only after
-the write has succeeded and been checked.
+Every rewrite goes to a new folder (an existing folder is never replaced); readers are
+switched (a view re-pointed) only after the write has succeeded and been checked.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ def write_by_date(df: DataFrame, folder: str) -> None:
     Rows are first grouped by date (a rebalance that splits an oversized day) so each
     folder gets few files."""
     dated = with_event_date(df)
-    store.clustered_for(dated, ["event_date"]).write.mode("overwrite").partitionBy("event_date").parquet(folder)
+    store.clustered_for(dated, ["event_date"]).write.mode("errorifexists").partitionBy("event_date").parquet(folder)
 
 
 def events_by_date_partitions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -77,7 +77,7 @@ def compact(spark: SparkSession, source: str, target: str, target_bytes: int = 1
     wanted = max(1, math.ceil(n_bytes / target_bytes))
     df = spark.read.parquet(source)
     out = df.coalesce(wanted) if df.rdd.getNumPartitions() > wanted or n_files > wanted else df
-    out.write.mode("overwrite").parquet(target)
+    out.write.mode("errorifexists").parquet(target)
     compacted = spark.read.parquet(target)
     if compacted.count() != df.count():
         raise RuntimeError(f"compacted copy at {target} lost rows; readers not switched")
@@ -106,7 +106,7 @@ def cluster_events_by_user(
     out = folder or fresh_dir(spark, "events-clustered")
     _, n_bytes = dataset_size(spark, table_path(data_dir, "web_events"))
     parts = max(2, math.ceil(n_bytes / target_bytes))
-    cluster(events(spark, data_dir), ["user_id", "event_timestamp"], parts).write.mode("overwrite").parquet(out)
+    cluster(events(spark, data_dir), ["user_id", "event_timestamp"], parts).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -133,7 +133,7 @@ def reconcile(source: DataFrame, copy: DataFrame) -> DataFrame:
 def copy_table(spark: SparkSession, df: DataFrame, folder: str, fmt: str = "parquet") -> DataFrame:
     """An independent copy of ``df`` in ``folder`` and format ``fmt``, read back with the
     original schema."""
-    writer = df.write.mode("overwrite").format(fmt)
+    writer = df.write.mode("errorifexists").format(fmt)
     if fmt == "csv":
         writer = writer.option("header", "true")
     if fmt == "json":
@@ -163,8 +163,14 @@ FROM results
 def register_external(spark: SparkSession, database: str, name: str, folder: str, fmt: str = "parquet", **options) -> None:
     """Register ``folder`` as external table ``database.name`` with the feed's declared schema.
 
-    No data is copied, and dropping the table leaves the files in place."""
-    spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+    No data is copied, and dropping the table leaves the files in place.  An earlier
+    external registration of the name is replaced; a managed table of that name (whose drop
+    would delete its files) is an error."""
+    full = f"{database}.{name}"
+    if spark.catalog.tableExists(full):
+        if spark.catalog.getTable(full).tableType != "EXTERNAL":
+            raise ValueError(f"{full} exists and is not an external table; not replacing it")
+        spark.sql(f"DROP TABLE {full}")
     spark.catalog.createTable(f"{database}.{name}", path=folder, source=fmt, schema=schema_of(name), **options)
 
 

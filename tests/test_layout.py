@@ -94,3 +94,24 @@ def test_raw_layer_external_tables(spark):
 def test_generated_event_date(spark):
     folder = data_dir("odd")
     assert_same(clickstream.generated_event_date(spark, folder), duck(folder), clickstream.GENERATED_EVENT_DATE_SQL)
+
+
+def test_writers_never_replace_an_existing_folder(spark):
+    import pytest
+
+    folder = data_dir("odd")
+    out = fresh_dir(spark, "taken")
+    layout.events_json_export(spark, folder, out)
+    with pytest.raises(Exception):
+        layout.events_json_export(spark, folder, out)
+    assert_same(spark.read.json(out, schema=layout.schema_of("web_events")), duck(folder), layout.EVENT_ROWS_SQL)
+
+
+def test_managed_table_is_not_replaced_by_registration(spark):
+    import pytest
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS guard_db")
+    spark.sql("CREATE TABLE IF NOT EXISTS guard_db.results (x INT) USING parquet")
+    with pytest.raises(ValueError, match="not an external table"):
+        layout.register_external(spark, "guard_db", "results", f"{data_dir('odd')}/results.parquet")
+    assert spark.catalog.getTable("guard_db.results").tableType == "MANAGED"
