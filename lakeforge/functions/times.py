@@ -57,13 +57,29 @@ def seconds_to_ts(col: Column) -> Column:
     return F.timestamp_seconds(col)
 
 
+MICROS_PER_DAY = 86_400_000_000
+SECONDS_PER_DAY = 86_400
+
+
 def utc_date_of_micros(col: Column) -> Column:
-    """UTC calendar date of an epoch value in microseconds (session zone is UTC)."""
-    return F.to_date(F.timestamp_micros(col))
+    """UTC calendar date of an epoch value in microseconds, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(col / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
 def utc_date_of_seconds(col: Column) -> Column:
-    return F.to_date(F.timestamp_seconds(col))
+    """UTC calendar date of an epoch value in seconds, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(col / F.lit(SECONDS_PER_DAY)).cast("int"))
+
+
+def utc_date(ts: Column) -> Column:
+    """UTC calendar date of a timestamp instant, whatever the session time zone."""
+    return utc_date_of_micros(F.unix_micros(ts))
+
+
+def utc_time_of_day(seconds: Column) -> Column:
+    """'HH:mm:ss' of an epoch value in seconds, in UTC."""
+    s = F.pmod(seconds, F.lit(SECONDS_PER_DAY))
+    return F.format_string("%02d:%02d:%02d", (s / 3600).cast("int"), ((s % 3600) / 60).cast("int"), (s % 60).cast("int"))
 
 
 def whole_years_between(start: Column, end: Column) -> Column:

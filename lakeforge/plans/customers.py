@@ -10,6 +10,7 @@ none of them needs a stored copy of each version.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 import pandas as pd
@@ -205,10 +206,7 @@ def as_of_version(clean: DataFrame, version: int) -> DataFrame:
     row = v.filter(F.col("version") == version).select("version_date").first()
     if row is None:
         raise ValueError(f"version {version} does not exist")
-    end_of_day = int(
-        clean.sparkSession.createDataFrame([(row[0],)], "d date")
-        .select(F.unix_timestamp(F.date_add("d", 1).cast("timestamp")) - 1).first()[0]
-    )
+    end_of_day = ((row[0] - dt.date(1970, 1, 1)).days + 1) * 86400 - 1
     return as_of_time(clean, end_of_day)
 
 
@@ -494,14 +492,14 @@ def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per customer id: max e-mail, first and latest change time, first date and time, domain."""
     t = typed_changes(feed(spark, data_dir)).filter(F.col("customer_id").isNotNull())
     agg = t.groupBy("customer_id").agg(
-        F.max("email").alias("email"),
-        times.seconds_to_ts(F.min("timestamp")).alias("first_seen"),
-        times.seconds_to_ts(F.max("timestamp")).alias("updated"),
+        F.max("email").alias("email"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last"),
     )
     return agg.select(
-        "customer_id", "email", "first_seen", "updated",
-        F.to_date("first_seen").alias("first_date"),
-        F.date_format("first_seen", "HH:mm:ss").alias("first_time"),
+        "customer_id", "email",
+        times.seconds_to_ts(F.col("first")).alias("first_seen"),
+        times.seconds_to_ts(F.col("last")).alias("updated"),
+        times.utc_date_of_seconds(F.col("first")).alias("first_date"),
+        times.utc_time_of_day(F.col("first")).alias("first_time"),
         text.email_domain(F.col("email")).alias("email_domain"),
     )
 
