@@ -77,10 +77,15 @@ def test_customer_stream_batches_and_restart_equal_batch(spark):
     src = fresh_dir(spark, "src")
     layout = shop.ShopLayout(fresh_dir(spark, "shop"))
     _split(spark, feed, 5, src, 0, 3)
-    shop.run_customers(spark, src, layout)
-    _split(spark, feed, 5, src, 3, 5)
-    current = shop.run_customers(spark, src, layout)
+    spark.conf.set("spark.sql.streaming.maxFilesPerTrigger", "1")
+    try:
+        shop.run_customers(spark, src, layout, compact_every=2)
+        _split(spark, feed, 5, src, 3, 5)
+        current = shop.run_customers(spark, src, layout, compact_every=2)
+    finally:
+        spark.conf.unset("spark.sql.streaming.maxFilesPerTrigger")
     assert_same(current, duck(folder), customers.CUSTOMERS_CURRENT_SQL)
+    assert spark.read.parquet(layout.path("customer_state_log")).count() >= 1
     got = rows_of_spark(shop.customer_rule_counts(spark, layout))
     assert got == rows_of_spark(customers.customer_rule_metrics(spark, folder))
 
