@@ -21,8 +21,14 @@ from lakeforge.sources.tables import read_table
 # ---------------------------------------------------------------- shared inputs
 
 
-def current_results(results: DataFrame) -> DataFrame:
-    """The current version of every result: its row from the latest batch (repeats once)."""
+def current_results(results: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The current version of every result: its row from the latest batch (repeats once).
+
+    Pass ``columns`` to keep only those: the projection happens before the per-key
+    reduction, so the shuffle carries just them (rows equal in result id and batch are
+    copies, so the values are the same as projecting afterwards)."""
+    if columns is not None:
+        results = results.select("resultId", "file_date", *[c for c in columns if c not in ("resultId", "file_date")])
     return latest_per_key(results, "resultId", "file_date")
 
 
@@ -41,8 +47,8 @@ def race_years(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_results(read_table(spark, data_dir, "results"))
+def _current(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    return current_results(read_table(spark, data_dir, "results"), columns)
 
 
 # ---------------------------------------------------------------- standings
@@ -66,7 +72,7 @@ def driver_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_standings_from(spark: SparkSession, data_dir: str, results: DataFrame) -> DataFrame:
     """Driver standings over the current version of the given results rows."""
-    res = current_results(results).select(
+    res = current_results(results, ["raceId", "driverId", "points", "position"]).select(
         F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "points", "position"
     )
     scored = res.join(race_years(spark, data_dir), "race_id").join(
@@ -103,7 +109,7 @@ FROM s JOIN drivers d ON s.driver_id = d.driverId
 
 def constructor_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season standings per team over current results with a known race and team."""
-    res = _current(spark, data_dir).select(
+    res = _current(spark, data_dir, ["raceId", "constructorId", "points", "position"]).select(
         F.col("raceId").alias("race_id"), F.col("constructorId").alias("constructor_id"), "points", "position"
     )
     teams = read_table(spark, data_dir, "constructors").select(
@@ -441,7 +447,9 @@ def qualifying_vs_finish(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "qualifying").select("raceId", "driverId", "qualifyId", "position"),
         ["raceId", "driverId"], "qualifyId",
     )
-    res = _current(spark, data_dir).select("raceId", "driverId", "grid", "positionOrder")
+    res = _current(spark, data_dir, ["raceId", "driverId", "grid", "positionOrder"]).select(
+        "raceId", "driverId", "grid", "positionOrder"
+    )
     return quali.join(res, ["raceId", "driverId"]).select(
         F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
         F.col("position").cast("int").alias("qualifying_position"), F.col("grid").cast("int"),
@@ -536,7 +544,9 @@ def result_status_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(pt == "W", "withdrawn")
         .when(pt == "N", "not_classified")
     )
-    res = _current(spark, data_dir).select(F.col("constructorId").alias("constructor_id"), cls.alias("cls"))
+    res = _current(spark, data_dir, ["constructorId", "positionText"]).select(
+        F.col("constructorId").alias("constructor_id"), cls.alias("cls")
+    )
     pivoted = res.groupBy("constructor_id").pivot("cls", list(RESULT_CLASSES)).count()
     return pivoted.select("constructor_id", *[F.col(c).cast("bigint") for c in RESULT_CLASSES])
 
@@ -557,7 +567,7 @@ FROM current_results GROUP BY constructorId
 def top_race_winners(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` drivers with most wins, by wins descending then driver id."""
     wins = (
-        _current(spark, data_dir)
+        _current(spark, data_dir, ["driverId", "position"])
         .filter(F.col("position") == 1)
         .groupBy(F.col("driverId").alias("driver_id"))
         .agg(F.count(F.lit(1)).alias("wins"))
@@ -609,7 +619,9 @@ FROM p JOIN s ON p.race_year = s.race_year
 
 def grid_finish_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season: grid/finish correlation, spread of points, distinct sums and counts."""
-    res = _current(spark, data_dir).select("raceId", "driverId", "constructorId", "grid", "positionOrder", "points")
+    res = _current(spark, data_dir, ["raceId", "driverId", "constructorId", "grid", "positionOrder", "points"]).select(
+        "raceId", "driverId", "constructorId", "grid", "positionOrder", "points"
+    )
     races = read_table(spark, data_dir, "races").select("raceId", F.col("year").alias("race_year"))
     pts = F.col("points").cast("double")
     return (
