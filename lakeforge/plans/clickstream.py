@@ -46,11 +46,16 @@ def purchase_rows(df: DataFrame) -> DataFrame:
     return df.filter(revenue_col().isNotNull())
 
 
-def distinct_purchases(df: DataFrame, finalize_only: bool = False) -> DataFrame:
-    """One row per purchase (user_id, event_timestamp): repeated deliveries are identical rows."""
+def distinct_purchases(df: DataFrame, finalize_only: bool = False, columns: list | None = None) -> DataFrame:
+    """One row per purchase (user_id, event_timestamp): repeated deliveries are identical rows.
+
+    ``columns`` (names or expressions) are selected before deduplicating, so the shuffle
+    carries only what the job needs."""
     p = purchase_rows(df)
     if finalize_only:
         p = p.filter(F.col("event_name") == "finalize")
+    if columns is not None:
+        p = p.select("user_id", "event_timestamp", *columns)
     return p.dropDuplicates(["user_id", "event_timestamp"])
 
 
@@ -198,10 +203,9 @@ def clickpaths(spark: SparkSession, data_dir: str) -> DataFrame:
     pivot never reads the browsing-only majority of the table.
     """
     ev = events(spark, data_dir)
-    tx = distinct_purchases(ev).select(
-        "user_id", "event_timestamp", revenue_col().alias("purchase_revenue_in_usd"),
-        F.col("ecommerce.total_item_quantity").alias("total_item_quantity"),
-    )
+    tx = distinct_purchases(ev, columns=[
+        revenue_col().alias("purchase_revenue_in_usd"), F.col("ecommerce.total_item_quantity").alias("total_item_quantity"),
+    ])
     buyer_events = ev.filter(F.col("event_name").isin(*CLICKPATH_EVENTS)).join(
         tx.select("user_id").distinct(), "user_id", "left_semi"
     )
@@ -227,9 +231,7 @@ SELECT tx.*, pv.cart, pv.checkout, pv.finalize FROM tx JOIN pv ON tx.user_id = p
 
 def order_item_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per purchase, one column per catalogue item with the quantity bought."""
-    purchases = distinct_purchases(events(spark, data_dir), finalize_only=True).select(
-        "user_id", "event_timestamp", "items"
-    )
+    purchases = distinct_purchases(events(spark, data_dir), finalize_only=True, columns=["items"])
     lines = purchases.select("user_id", "event_timestamp", F.explode_outer("items").alias("item")).select(
         "user_id", "event_timestamp", F.col("item.item_id").alias("item_id"), F.col("item.quantity").alias("quantity")
     )
@@ -251,7 +253,7 @@ ORDER_ITEM_PIVOT_SQL = (
 
 def item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, revenue and number of purchases per item over finalized purchases."""
-    purchases = distinct_purchases(events(spark, data_dir), finalize_only=True)
+    purchases = distinct_purchases(events(spark, data_dir), finalize_only=True, columns=["geo", "items"])
     lines = purchase_lines(purchases)
     return lines.groupBy(F.col("item.item_id").alias("item_id")).agg(
         F.min("item.item_name").alias("item_name"),
@@ -273,7 +275,7 @@ FROM l GROUP BY it.item_id
 
 def cart_array_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per purchase: line totals, items bought with a coupon, and revenue minus item revenues."""
-    p = distinct_purchases(events(spark, data_dir))
+    p = distinct_purchases(events(spark, data_dir), columns=["items", "ecommerce"])
     item_rev = F.filter(F.transform("items", lambda x: x["item_revenue_in_usd"]), lambda v: v.isNotNull())
     rev_sum = F.when(F.size(item_rev) > 0, F.aggregate(item_rev, F.lit(0.0), lambda acc, v: acc + v))
     return p.select(
@@ -475,7 +477,7 @@ def city_sales(purchase_events: DataFrame, cities: DataFrame) -> DataFrame:
         F.broadcast(cities.select(F.col(cities.columns[0]).alias("city"))),
         F.col("geo.city") == F.col("city"), "left_semi",
     )
-    p = p.dropDuplicates(["user_id", "event_timestamp"])
+    p = p.select("user_id", "event_timestamp", "geo", "items").dropDuplicates(["user_id", "event_timestamp"])
     lines = purchase_lines(p)
     return lines.groupBy(
         times.utc_date_of_micros(F.col("event_timestamp")).alias("order_date"), "user_id",
