@@ -114,20 +114,24 @@ def cluster_events_by_user(
 
 
 def reconcile(source: DataFrame, copy: DataFrame) -> DataFrame:
-    """Row counts of both sides and rows missing from / extra in the copy, with multiplicity."""
-    cols = source.columns
-    c = copy.select(*cols)
-    counts = [
-        source.agg(F.count(F.lit(1)).alias("n")).withColumn("k", F.lit(1)),
-        c.agg(F.count(F.lit(1)).alias("n")).withColumn("k", F.lit(1)),
-        source.exceptAll(c).agg(F.count(F.lit(1)).alias("n")).withColumn("k", F.lit(1)),
-        c.exceptAll(source).agg(F.count(F.lit(1)).alias("n")).withColumn("k", F.lit(1)),
-    ]
-    names = ["source_rows", "copy_rows", "missing_rows", "extra_rows"]
-    out = counts[0].withColumnRenamed("n", names[0])
-    for df, name in zip(counts[1:], names[1:]):
-        out = out.join(df.withColumnRenamed("n", name), "k")
-    return out.select(*names)
+    """Row counts of both sides and rows missing from / extra in the copy, with multiplicity.
+
+    Each count is a one-row aggregate; the four are stacked and pivoted into one row (no
+    join, so no cross product)."""
+    c = copy.select(*source.columns)
+    measures = {
+        "source_rows": source,
+        "copy_rows": c,
+        "missing_rows": source.exceptAll(c),
+        "extra_rows": c.exceptAll(source),
+    }
+    stacked = None
+    for name, df in measures.items():
+        one = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("measure"), "n")
+        stacked = one if stacked is None else stacked.unionByName(one)
+    return stacked.groupBy().pivot("measure", list(measures)).agg(F.sum("n")).select(
+        *[F.col(m).cast("bigint") for m in measures]
+    )
 
 
 def copy_table(spark: SparkSession, df: DataFrame, folder: str, fmt: str = "parquet") -> DataFrame:

@@ -84,17 +84,26 @@ def loan_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = ln.agg(
         F.count_if(F.col("returned").isNull()).alias("open_loans"),
         F.avg(F.datediff("returned", "lent")).alias("mean_loan_days"),
-    ).withColumn("k", F.lit(1))
+    )
     parts = read_table(spark, data_dir, "part").select(F.col("p_partkey").alias("l_partkey"), "p_name", "p_brand")
     titles = (
         ln.select("l_partkey").join(parts, "l_partkey")
         .filter(F.col("p_brand").isNotNull())
         .groupBy("p_brand").agg(F.count_distinct("p_name").alias("titles"))
     )
-    top = titles.orderBy(F.desc("titles"), F.asc("p_brand")).limit(1).select(
-        F.col("p_brand").alias("top_author"), F.col("titles").alias("top_author_titles"), F.lit(1).alias("k")
+    top = titles.orderBy(F.desc("titles"), F.asc("p_brand")).limit(1)
+    # The two one-row results are stacked and collapsed by one aggregation (no join).
+    stacked = stats.select(
+        "open_loans", "mean_loan_days", F.lit(None).cast("string").alias("top_author"),
+        F.lit(None).cast("bigint").alias("top_author_titles"),
+    ).unionByName(top.select(
+        F.lit(None).cast("bigint").alias("open_loans"), F.lit(None).cast("double").alias("mean_loan_days"),
+        F.col("p_brand").alias("top_author"), F.col("titles").alias("top_author_titles"),
+    ))
+    return stacked.agg(
+        F.max("open_loans").alias("open_loans"), F.max("top_author").alias("top_author"),
+        F.max("top_author_titles").alias("top_author_titles"), F.max("mean_loan_days").alias("mean_loan_days"),
     )
-    return stats.join(top, "k", "left").select("open_loans", "top_author", "top_author_titles", "mean_loan_days")
 
 
 LOAN_ANALYSIS_SQL = """
