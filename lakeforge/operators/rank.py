@@ -40,7 +40,7 @@ def rank_all(df: DataFrame, order: Sequence[Column], name: str = "rank") -> Data
 
 
 def rank_all_single_task(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
-    """``rank()`` over an unpartitioned window (one task); the reference for ``rank_all``."""
+    """``rank()`` over an unpartitioned window (one task): the brute-force check for ``rank_all``."""
     return df.withColumn(name, F.rank().over(Window.orderBy(*order)))
 
 
