@@ -32,6 +32,10 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "lakef
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     for key, value in RUNTIME_CONF.items():
         builder = builder.config(key, value)

@@ -106,4 +106,5 @@ def test_viewer_sees_only_own_orders(spark):
     got = od.viewer_own_orders(spark, folder, viewer=viewer)
     want = od.orders_insert_new(spark, folder).filter(F.col("customer_id") == someone.customer_id)
     assert rows_of_spark(got) == rows_of_spark(want.select("order_id", "customer_id", "order_timestamp"))
+    # a made-up address that belongs to no customer
     assert od.viewer_own_orders(spark, folder, viewer="nobody@invalid.example").count() == 0
