@@ -157,3 +157,32 @@ def test_run_log_rows_and_lineage(spark):
     got = shop.pipeline_run_log(spark, folder)
     assert got.select("update_id").distinct().count() == 1
     assert_same(got.drop("update_id"), duck(folder), shop.PIPELINE_RUN_LOG_SQL)
+
+
+def test_quality_report_from_event_log(spark):
+    from lakeforge.plans import customers as cu
+
+    folder = data_dir("odd")
+    got = shop.pipeline_quality_report(spark, folder)
+    want = cu.customer_rule_metrics(spark, folder).select(F.lit("customers_clean").alias("flow"), "*")
+    assert rows_of_spark(got.select("flow", "rule", "action", "passed", "failed")) == rows_of_spark(want)
+
+
+def test_keep_running_trigger_processes_new_files(spark):
+    from lakeforge.sources.schemas import schema_of
+    from lakeforge.streaming.files import read_files, run_to_files
+
+    folder = data_dir("odd")
+    feed = read_table(spark, folder, "order_feed").cache()
+    src = fresh_dir(spark, "src")
+    layout = shop.ShopLayout(fresh_dir(spark, "running"))
+    _split(spark, feed, 2, src, 0, 1)
+    query = run_to_files(read_files(spark, src, schema_of("order_feed")), layout.path("out"),
+                         layout.checkpoint("out"), processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        _split(spark, feed, 2, src, 1, 2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert spark.read.parquet(layout.path("out")).count() == feed.count()
