@@ -557,3 +557,27 @@ def generated_event_date(spark: SparkSession, data_dir: str) -> DataFrame:
 GENERATED_EVENT_DATE_SQL = """
 SELECT user_id, event_timestamp, CAST(make_timestamp(event_timestamp) AS DATE) AS event_date FROM web_events
 """
+
+
+# ---------------------------------------------------------------- nested group keys
+
+
+def state_city_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and city (nested fields of ``geo``, NULLs their own groups): events, purchase
+    rows, items bought, and total and mean purchase revenue."""
+    ev = events(spark, data_dir)
+    return ev.groupBy(F.col("geo.state").alias("state"), F.col("geo.city").alias("city")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count(revenue_col()).alias("purchase_rows"),
+        F.sum("ecommerce.total_item_quantity").cast("bigint").alias("items_bought"),
+        F.sum(revenue_col()).alias("revenue"),
+        F.avg(revenue_col()).alias("mean_revenue"),
+    )
+
+
+STATE_CITY_PURCHASES_SQL = """
+SELECT geo.state AS state, geo.city AS city, count(*) AS events, count(ecommerce.purchase_revenue_in_usd) AS purchase_rows,
+       CAST(sum(ecommerce.total_item_quantity) AS BIGINT) AS items_bought, sum(ecommerce.purchase_revenue_in_usd) AS revenue,
+       avg(ecommerce.purchase_revenue_in_usd) AS mean_revenue
+FROM web_events GROUP BY 1, 2
+"""

@@ -26,6 +26,7 @@ CASES = [
     (cs.device_mode_fill, cs.DEVICE_MODE_FILL_SQL),
     (cs.city_daily_sales, cs.CITY_DAILY_SALES_SQL),
     (cs.event_prop_values, cs.EVENT_PROP_VALUES_SQL),
+    (cs.state_city_purchases, cs.STATE_CITY_PURCHASES_SQL),
 ]
 
 
