@@ -156,11 +156,12 @@ SELECT p.*, m.user_mean FROM p JOIN m ON p.user_id = m.user_id
 def user_item_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, sorted distinct event names and item ids over events that carry cart items."""
     carts = events(spark, data_dir).filter(F.size("items") > 0)
-    return carts.groupBy("user_id").agg(
+    # One row per item id of each cart event: the per-user sets are then bounded by the
+    # catalogue and the event names, however many carts a user has.
+    ids = carts.select("user_id", "event_name", F.explode("items.item_id").alias("item_id"))
+    return ids.groupBy("user_id").agg(
         F.array_sort(F.collect_set("event_name")).alias("event_history"),
-        F.array_sort(
-            F.array_compact(F.array_distinct(F.flatten(F.collect_set(F.col("items.item_id")))))
-        ).alias("cart_history"),
+        F.array_sort(F.collect_set("item_id")).alias("cart_history"),
     )
 
 
