@@ -147,3 +147,19 @@ def test_partition_overwrite_batched_equals_catch_up(spark):
     for d in dates:
         table = ri.overwrite_race_partitions(spark, results.filter(F.col("file_date") == d), path)
     assert_same(table, duck(folder), ri.RESULTS_PARTITION_OVERWRITE_SQL)
+
+
+def test_ingest_all_stopped_part_way_then_repeated_equals_clean_run(spark):
+    folder = data_dir("odd")
+    last = ri.latest_batch_date(spark, folder)
+    layer = ri.Layer(fresh_dir(spark, "racing"))
+    ri.load_dimension(spark, folder, "circuits", layer, "landing", last)
+    ri.load_fact(spark, folder, "results", layer, "landing", up_to=last)
+    repeated = ri.ingest_all(spark, folder, layer, last)
+    clean_layer = ri.Layer(fresh_dir(spark, "racing"))
+    clean = ri.ingest_all(spark, folder, clean_layer, last)
+    assert rows_of_spark(repeated) == rows_of_spark(clean)
+    for name in ri.FACTS + ri.DIMENSIONS:
+        a = spark.read.parquet(layer.table(name)).drop("ingestion_date")
+        b = spark.read.parquet(clean_layer.table(name)).drop("ingestion_date")
+        assert rows_of_spark(a) == rows_of_spark(b)

@@ -186,3 +186,28 @@ def test_keep_running_trigger_processes_new_files(spark):
     finally:
         query.stop()
     assert spark.read.parquet(layout.path("out")).count() == feed.count()
+
+
+def test_replayed_batch_after_crash_writes_once(spark):
+    from lakeforge.sources.schemas import schema_of
+    from lakeforge.streaming.files import read_batches, read_files, run_batches, write_batch
+
+    folder = data_dir("odd")
+    feed = read_table(spark, folder, "order_feed").cache()
+    src = fresh_dir(spark, "src")
+    _split(spark, feed, 3, src)
+    layout = shop.ShopLayout(fresh_dir(spark, "replay"))
+    crashed = []
+
+    def handler(batch, batch_id):
+        write_batch(batch, layout.path("out"), batch_id)
+        if not crashed:
+            crashed.append(batch_id)
+            raise RuntimeError("made-up crash after the write, before the batch commits")
+
+    stream = read_files(spark, src, schema_of("order_feed"))
+    with pytest.raises(Exception):
+        run_batches(stream, handler, layout.checkpoint("out"))
+    run_batches(read_files(spark, src, schema_of("order_feed")), handler, layout.checkpoint("out"))
+    out = read_batches(spark, layout.path("out"), schema_of("order_feed"))
+    assert rows_of_spark(out) == rows_of_spark(feed)
