@@ -14,8 +14,6 @@ ascending order equal one catch-up run over all of them.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +23,7 @@ from lakeforge.functions import text
 from lakeforge.operators.dedup import latest_per_key
 from lakeforge.operators.merge import WhenMatched, WhenNotMatched, merge
 from lakeforge.plans import racing_reports
-from lakeforge.session import fresh_dir
+from lakeforge.session import fresh_dir, run_together
 from lakeforge.sources import store
 from lakeforge.sources.schemas import schema_of
 from lakeforge.sources.tables import table_path
@@ -206,14 +204,6 @@ DIMENSIONS = ("circuits", "races", "constructors", "drivers")
 FACTS = ("results", "pit_stops", "lap_times", "qualifying")
 
 
-def run_together(steps: list[Callable[[], object]]) -> list:
-    """Submit independent loads from several threads so their Spark jobs overlap; the first
-    failure is raised after all steps have finished."""
-    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
-        futures = [pool.submit(step) for step in steps]
-    return [f.result() for f in futures]
-
-
 def ingest_all(
     spark: SparkSession, data_dir: str, layer: Layer, file_date: dt.date, data_source: str = DEFAULT_SOURCE,
     catch_up: bool = True,

@@ -9,6 +9,8 @@ only reads it and never falls back to a machine-local temporary folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,3 +78,11 @@ def spread(df: DataFrame) -> DataFrame:
     parallelism before expensive per-row expressions (regex, JSON)."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def run_together(steps: list[Callable[[], object]]) -> list:
+    """Run independent steps from several threads so their Spark jobs (or streams) overlap;
+    results come back in order, and the first failure is raised after all have finished."""
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        futures = [pool.submit(step) for step in steps]
+    return [f.result() for f in futures]
