@@ -146,3 +146,11 @@ def test_email_initials_same_through_every_udf(spark):
     edge = spark.createDataFrame([("",), (None,), ("ébc",)], "email string")
     got = [r.i for r in edge.select(cu.first_letter_vectorized()(F.col("email")).alias("i")).collect()]
     assert got == [None, None, "é"]
+
+
+def test_counts_by_state_match_sql(spark):
+    folder = data_dir("odd")
+    got = cu.customer_counts_by_state(spark, folder)
+    sql = f"WITH cur AS ({cu.CUSTOMERS_CURRENT_SQL}) SELECT state, count(*) AS customer_count FROM cur GROUP BY state"
+    assert_same(got.drop("updated_at"), duck(folder), sql)
+    assert got.select("updated_at").distinct().count() == 1

@@ -163,3 +163,29 @@ def test_ingest_all_stopped_part_way_then_repeated_equals_clean_run(spark):
         a = spark.read.parquet(layer.table(name)).drop("ingestion_date")
         b = spark.read.parquet(clean_layer.table(name)).drop("ingestion_date")
         assert rows_of_spark(a) == rows_of_spark(b)
+
+
+FACT_SQL = {
+    "pit_stops": "SELECT DISTINCT ON (raceId, driverId, stop) raceId AS race_id, driverId AS driver_id, stop, lap, time, "
+                 "duration, milliseconds, 'landing' AS data_source, file_date FROM pit_stops "
+                 "ORDER BY raceId, driverId, stop, file_date DESC",
+    "lap_times": "SELECT DISTINCT ON (raceId, driverId, lap) raceId AS race_id, driverId AS driver_id, lap, position, time, "
+                 "milliseconds, 'landing' AS data_source, file_date FROM lap_times ORDER BY raceId, driverId, lap, file_date DESC",
+    "qualifying": "SELECT DISTINCT ON (qualifyId) qualifyId AS qualify_id, raceId AS race_id, driverId AS driver_id, "
+                  "constructorId AS constructor_id, number, position, q1, q2, q3, 'landing' AS data_source, file_date "
+                  "FROM qualifying ORDER BY qualifyId, file_date DESC",
+}
+
+
+def test_fact_loads_match_sql(spark):
+    folder = data_dir("odd")
+    for name, fn in (("pit_stops", ri.ingest_pit_stops), ("lap_times", ri.ingest_lap_times),
+                     ("qualifying", ri.ingest_qualifying)):
+        assert_same(fn(spark, folder).drop("ingestion_date"), duck(folder), FACT_SQL[name])
+
+
+def test_calculated_job_matches_sql(spark):
+    folder = data_dir("odd")
+    got = ri.calculated_race_results(spark, folder)
+    assert got.filter(F.col("created_date").isNull()).count() == 0
+    assert_same(got.select(*ri.CALCULATED_COLUMNS), duck(folder), rr.CALCULATED_RESULTS_SQL, ri.CALCULATED_COLUMNS)
