@@ -341,9 +341,13 @@ FROM web_events GROUP BY user_id
 """
 
 
-def window_counts(df: DataFrame, duration: str = "3 minutes") -> DataFrame:
-    """Events and cart events per user in fixed, epoch-aligned windows labelled by their end."""
-    w = F.window(times.micros_to_ts(F.col("event_timestamp")), duration)
+def window_counts(df: DataFrame, duration: str = "3 minutes", time_col: str | None = None) -> DataFrame:
+    """Events and cart events per user in fixed, epoch-aligned windows labelled by their end.
+
+    ``time_col`` names an event-time column already present (a watermarked one in a stream);
+    by default the time is derived from ``event_timestamp``."""
+    t = F.col(time_col) if time_col else times.micros_to_ts(F.col("event_timestamp"))
+    w = F.window(t, duration)
     return (
         df.groupBy("user_id", w.alias("w"))
         .agg(F.count(F.lit(1)).alias("events"), F.count_if(F.size("items") > 0).alias("carts"))

@@ -62,13 +62,21 @@ FROM events e JOIN customer c ON e.user_id = c.c_custkey WHERE e.value > 0 GROUP
 # ---------------------------------------------------------------- windowed counts
 
 
-def window_counts_stream(spark: SparkSession, source: str, layout: ShopLayout, duration: str = "3 minutes") -> DataFrame:
+def window_counts_stream(
+    spark: SparkSession, source: str, layout: ShopLayout, duration: str = "3 minutes", watermark: str | None = None
+) -> DataFrame:
     """Events per user and window as a stateful stream in update mode.
 
     Each micro-batch's updated windows are written to their own folder (replay-safe); the
-    table is the newest value per (user, window) over all micro-batches."""
+    table is the newest value per (user, window) over all micro-batches.  With ``watermark``
+    (a delay on the event time) windows older than it are finalized and their state dropped;
+    events arriving later than that are then ignored."""
     stream = read_files(spark, source, schema_of("web_events"))
-    counts = clickstream.window_counts(stream, duration)
+    if watermark:
+        stream = stream.withColumn("__event_time", F.timestamp_micros("event_timestamp")).withWatermark(
+            "__event_time", watermark
+        )
+    counts = clickstream.window_counts(stream, duration, "__event_time" if watermark else None)
 
     def keep(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.withColumn("batch_id", F.lit(batch_id)), layout.path("window_updates"), batch_id)

@@ -211,3 +211,15 @@ def test_replayed_batch_after_crash_writes_once(spark):
     run_batches(read_files(spark, src, schema_of("order_feed")), handler, layout.checkpoint("out"))
     out = read_batches(spark, layout.path("out"), schema_of("order_feed"))
     assert rows_of_spark(out) == rows_of_spark(feed)
+
+
+def test_window_counts_stream_with_watermark_runs(spark):
+    from lakeforge.plans import clickstream
+    from lakeforge.streaming import analytics
+
+    folder = data_dir("odd")
+    events = read_table(spark, folder, "web_events")
+    src = fresh_dir(spark, "src")
+    _split(spark, events, 1, src)
+    got = analytics.window_counts_stream(spark, src, shop.ShopLayout(fresh_dir(spark, "wm")), watermark="7 days")
+    assert_same(got, duck(folder), clickstream.USER_WINDOW_COUNTS_SQL)
