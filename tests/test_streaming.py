@@ -154,16 +154,16 @@ def test_city_purchases_stream_equals_batch(spark):
 
 def test_run_log_rows_and_lineage(spark):
     folder = data_dir("odd")
-    got = shop.pipeline_run_log(spark, folder)
+    got = shop.shop_run_log(spark, folder)
     assert got.select("update_id").distinct().count() == 1
-    assert_same(got.drop("update_id"), duck(folder), shop.PIPELINE_RUN_LOG_SQL)
+    assert_same(got.drop("update_id"), duck(folder), shop.SHOP_RUN_LOG_SQL)
 
 
 def test_quality_report_from_event_log(spark):
     from lakeforge.plans import customers as cu
 
     folder = data_dir("odd")
-    got = shop.pipeline_quality_report(spark, folder)
+    got = shop.shop_quality_report(spark, folder)
     want = cu.customer_rule_metrics(spark, folder).select(F.lit("customers_clean").alias("flow"), "*")
     assert rows_of_spark(got.select("flow", "rule", "action", "passed", "failed")) == rows_of_spark(want)
 
