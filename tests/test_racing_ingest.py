@@ -189,3 +189,14 @@ def test_calculated_job_matches_sql(spark):
     got = ri.calculated_race_results(spark, folder)
     assert got.filter(F.col("created_date").isNull()).count() == 0
     assert_same(got.select(*ri.CALCULATED_COLUMNS), duck(folder), rr.CALCULATED_RESULTS_SQL, ri.CALCULATED_COLUMNS)
+
+
+def test_empty_batch_changes_nothing(spark):
+    import datetime as dt
+
+    folder = data_dir("odd")
+    layer = ri.Layer(fresh_dir(spark, "racing"))
+    before = ri.load_fact(spark, folder, "results", layer, "landing", up_to=ri.latest_batch_date(spark, folder))
+    rows = rows_of_spark(before.drop("ingestion_date"))
+    after = ri.load_fact(spark, folder, "results", layer, "landing", file_date=dt.date(1900, 1, 1))
+    assert rows_of_spark(after.drop("ingestion_date")) == rows
