@@ -247,7 +247,7 @@ ORDER_ITEM_PIVOT_SQL = (
     "FROM p LEFT JOIN (SELECT user_id, event_timestamp, unnest(items) AS it FROM p) x "
     "ON p.user_id = x.user_id AND p.event_timestamp = x.event_timestamp) "
     "SELECT user_id, event_timestamp, "
-    + ", ".join(f"sum(quantity) FILTER (WHERE item_id = '{i}') AS {i}" for i in CATALOGUE_ITEMS)
+    + ", ".join(f"CAST(sum(quantity) FILTER (WHERE item_id = '{i}') AS BIGINT) AS {i}" for i in CATALOGUE_ITEMS)
     + " FROM l GROUP BY user_id, event_timestamp"
 )
 

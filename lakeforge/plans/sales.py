@@ -47,7 +47,8 @@ WITH l AS (SELECT l.l_partkey, year(o.o_orderdate) AS order_year,
            FROM lineitem l JOIN orders o ON l.l_orderkey = o.o_orderkey JOIN part p ON l.l_partkey = p.p_partkey)
 SELECT l.l_partkey AS p_partkey, CAST(l.order_year AS INTEGER) AS order_year, p.p_name, count(*) AS lines,
        CAST(min(revenue) AS DECIMAL(18,2)) AS min_rev, CAST(max(revenue) AS DECIMAL(18,2)) AS max_rev,
-       ((2 * CAST(sum(revenue) * 100 AS HUGEINT) + count(revenue)) // (2 * count(revenue))) / 100.0 AS mean_rev,
+       CAST(CAST((2 * CAST(sum(revenue) * 100 AS HUGEINT) + count(revenue)) // (2 * count(revenue)) AS DECIMAL(18,0))
+            * 0.01 AS DECIMAL(18,2)) AS mean_rev,
        CAST(sum(revenue) AS DECIMAL(18,2)) AS total_rev
 FROM l JOIN part p ON l.l_partkey = p.p_partkey
 GROUP BY l.l_partkey, l.order_year, p.p_name HAVING sum(revenue) > 100.00
