@@ -76,3 +76,12 @@ def test_pipe_delimited_landing_file(spark, tmp_path):
                                        "1|ring|Ring|Town|Land|1.5|2.5|10|u\n")
     rows = read_landing(spark, str(tmp_path), "circuits", sep="|").collect()
     assert rows[0].circuitRef == "ring" and rows[0].alt == 10
+
+
+def test_command_line_runs_a_job(spark, capsys):
+    from lakeforge.__main__ import main
+    from tests.conftest import data_dir
+
+    main(["plans.racing_reports.top_race_winners", data_dir("sf0.01"), "--arg", "k=3", "--rows", "5"])
+    out = capsys.readouterr().out
+    assert "place" in out and out.count("\n") >= 5
