@@ -73,3 +73,34 @@ def test_ordered_clauses_equal_python_model(spark, target_rows, source_rows):
         if k not in model and v % 2 == 1:
             out[k] = v
     assert got == sorted(out.items())
+
+
+batch_row = st.tuples(st.integers(1, 6), st.integers(0, 3), st.text("ab", max_size=2))  # key, batch day, value
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(batch_row, min_size=1, max_size=12, unique_by=lambda r: (r[0], r[1])), st.randoms())
+def test_partitioned_upsert_any_batch_order_equals_model(spark, rows, rnd):
+    import datetime as dt
+
+    from lakeforge.session import fresh_dir
+    from lakeforge.sources import store
+
+    schema = "k int, part int, file_date date, v string"
+    day0 = dt.date(2024, 1, 1)
+    batches = {}
+    for k, d, v in rows:
+        batches.setdefault(d, []).append((k, k % 2, day0 + dt.timedelta(days=d), v))
+    order = list(batches) + [rnd.choice(list(batches))]  # every batch once, then one rerun
+    rnd.shuffle(order)
+    path = fresh_dir(spark, "prop-upsert")
+    for d in order:
+        src = spark.createDataFrame(batches[d], schema)
+        store.upsert_partitioned(spark, src, path, ["k"], ["part"], newest_by="file_date")
+    got = sorted(tuple(r) for r in store.read_as(spark, path, {"k": "int", "part": "int", "file_date": "date", "v": "string"}).collect())
+    newest = {}
+    for k, d, v in rows:
+        if k not in newest or d > newest[k][0]:
+            newest[k] = (d, v)
+    want = sorted((k, k % 2, day0 + dt.timedelta(days=d), v) for k, (d, v) in newest.items())
+    assert got == want
