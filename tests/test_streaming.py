@@ -223,3 +223,12 @@ def test_window_counts_stream_with_watermark_runs(spark):
     _split(spark, events, 1, src)
     got = analytics.window_counts_stream(spark, src, shop.ShopLayout(fresh_dir(spark, "wm")), watermark="7 days")
     assert_same(got, duck(folder), clickstream.USER_WINDOW_COUNTS_SQL)
+
+
+def test_streamed_counts_and_subscriptions_equal_batch(spark):
+    from lakeforge.plans import customers as cu
+
+    folder = data_dir("odd")
+    counts = shop.customer_counts_by_state_stream(spark, folder).drop("updated_at")
+    assert rows_of_spark(counts) == rows_of_spark(cu.customer_counts_by_state(spark, folder).drop("updated_at"))
+    assert_same(shop.subscribed_order_emails_stream(spark, folder), duck(folder), orders.SUBSCRIBED_ORDER_EMAILS_SQL)
