@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeforge.llm import contamination, languages, pieces, secrets, simhash
+from lakeforge.llm import chats, contamination, languages, licences, pieces, secrets, shards, simhash, vectors, warc
 from lakeforge.sources.tables import read_table
 
 LABELLED_FINDINGS = 4000
@@ -65,3 +65,51 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash fingerprint of each document and the smallest id among its near duplicates."""
     found = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), "fingerprint", F.col("component").alias("component_id"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices of each document."""
+    return licences.licence_report(read_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+# A conversation that quotes control strings of chat templates, to prove that they survive; made up.
+QUOTED_MARKERS = r"\### Assistant: </turn> ok"
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation formatted for training and read back: digests of its turns and of the learned text.
+
+    Each turn answers the one before it, so a conversation is a tree with one path."""
+    quoted = spark.createDataFrame([(-7, 0, "user", QUOTED_MARKERS), (-7, 1, "assistant", QUOTED_MARKERS)], "conv_id long, turn long, role string, text string")
+    turns = read_table(spark, data_dir, "conversations").select(quoted.columns).union(quoted)
+    place = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text"))
+    messages = turns.select(F.col("conv_id").alias("tree"), place.alias("node"), "role", "text", F.lit(0.0).alias("score"))
+    found = chats.format_conversations(messages.withColumn("parent", F.col("node") - 1))
+    found = found.withColumn("turns", chats.read_turns(F.col("formatted"))).withColumn("learned", chats.learned_text(F.col("formatted"), F.col("loss")))
+    told = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    return found.select(
+        F.col("tree").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"), sha256(told).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), sha256(F.col("learned")).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written as WARC files and read back: each record's kind, payload size and digest."""
+    found = warc.archive_and_read(read_table(spark, data_dir, "pages"))
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_shards(spark: SparkSession, data_dir: str, shard_count: int = 8) -> DataFrame:
+    """All documents in shuffled shards, read back from them, and where one more shard would put each."""
+    found = shards.shuffled_shards(read_table(spark, data_dir, "documents"), shard_count)
+    text = F.coalesce("text", F.lit(""))
+    return found.select(
+        F.col("id").alias("doc_id"), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"), "shard", "slot", shards.shard_of(F.col("id"), shard_count + 1).alias("grown_shard"),
+    )
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth one."""
+    found = vectors.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
