@@ -23,9 +23,9 @@ from lakeforge.sources.tables import read_table
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without any language (no letters, or no text) go; missing labels are filled in."""
     model = languages.fit(docs)
-    found = docs.withColumn("_found", languages.predict(spark, model, F.col("text"))["lang"])
-    stay = found.where(F.col("_found") != languages.UNDETERMINED) if model.languages else found.where(F.col("text").rlike(r"\p{L}"))
-    return stay.withColumn("lang", F.coalesce("lang", "_found")).select(docs.columns)
+    found = docs.select(F.struct(*docs.columns).alias("doc"), languages.predict(spark, model, F.col("text"))["lang"].alias("lang"))
+    stay = found.where(F.col("lang") != languages.UNDETERMINED) if model.languages else found.where(F.col("doc.text").rlike(r"\p{L}"))
+    return stay.select(F.col("doc").withField("lang", F.coalesce("doc.lang", "lang")).alias("doc")).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,8 +43,8 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: st
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Secrets are replaced by a mark."""
     network = secrets.train(secrets.labelled_findings(LABELLED_FINDINGS))
-    found = docs.withColumn("_found", secrets.scan(spark, network, F.col("text")))
-    return found.withColumn("text", secrets.redact(F.col("text"), F.col("_found"))).select(docs.columns)
+    found = docs.select(F.struct(*docs.columns).alias("doc"), secrets.scan(spark, network, F.col("text")).alias("found"))
+    return found.select(F.col("doc").withField("text", secrets.redact(F.col("doc.text"), F.col("found"))).alias("doc")).select("doc.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

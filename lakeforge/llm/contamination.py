@@ -205,13 +205,13 @@ def remove_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     """``docs`` with leaked passages cut out of the texts; documents that are leaked in more than
     ``most_covered`` of their words go.  Other documents stay exactly as they are."""
     found = find_leaks(docs, items, id_col, text_col, window=window, **columns).where("n_hit > 0")
-    found = found.select(F.struct("id", "n_words", "n_hit", "ranges").alias("_leak"))
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
         rows = zip(texts.to_pylist(), ranges.to_pylist())
         return pa.array([without_ranges(t, [(r["start"], r["end"]) for r in rs]) if t and rs else t for t, rs in rows], pa.string())
 
-    joined = docs.join(found, F.col(id_col) == F.col("_leak.id"), "left")
-    stay = joined.where("_leak IS NULL OR _leak.n_hit <= {} * _leak.n_words".format(float(most_covered)))
-    return stay.withColumn(text_col, cut(F.col(text_col), F.col("_leak.ranges"))).select(docs.columns)
+    leak = found.select(F.struct("id", "n_words", "n_hit", "ranges").alias("leak"))
+    joined = docs.select(F.struct(*docs.columns).alias("doc")).join(leak, F.col("doc")[id_col] == F.col("leak.id"), "left")
+    stay = joined.where(F.col("leak").isNull() | (F.col("leak.n_hit") <= most_covered * F.col("leak.n_words")))
+    return stay.select(F.col("doc").withField(text_col, cut(F.col("doc")[text_col], F.col("leak.ranges"))).alias("doc")).select("doc.*")
