@@ -43,18 +43,18 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         "tree", "node", F.when(F.col("there"), F.col("up")).alias("up"), "score"
     ), "paths")
     leaves = state.select("tree", "node").join(state.select("tree", F.col("up").alias("node")), ["tree", "node"], "left_anti")
-    # After k joins ``up`` lies 2**k messages higher and ``score`` sums all below it.
+    # After k joins ``up`` lies 2**k messages higher and ``score`` sums all below it; who has reached a root is done.
+    done, left = state.where("up IS NULL"), state.where("up IS NOT NULL")
     jumps, count = [], rows.count()
-    while not (left := state.where("up IS NOT NULL")).isEmpty() and 2 ** len(jumps) <= count:
+    while not left.isEmpty() and 2 ** len(jumps) <= count:
         jumps.append(left.select("tree", "node", "up"))
-        above = state.select("tree", F.col("node").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"))
-        state = kept(state.join(above, ["tree", "up"], "left").select(
-            "tree", "node", F.col("next").alias("up"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score")
-        ), "paths")
-    ends = state.where("up IS NULL").join(leaves, ["tree", "node"])
+        above = done.union(left).select("tree", F.col("node").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"))
+        state = kept(left.join(above, ["tree", "up"]).select("tree", "node", F.col("next").alias("up"), (F.col("score") + F.col("more")).alias("score")), "paths")
+        done, left = done.union(state.where("up IS NULL").select(done.columns)), state.where("up IS NOT NULL").select(left.columns)
+    ends = done.join(leaves, ["tree", "node"])
     rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("score"), "node"))
     paths = ends.withColumn("rank", rank).where(F.col("rank") <= branches).select("tree", F.col("node").alias("leaf"), "node", F.lit(0).alias("back"))
-    for k, jump in enumerate(jumps):
+    for k, jump in reversed([*enumerate(jumps)]):  # the longest first, so that the rows double up to the path's length
         here, higher = F.struct("node", "back"), F.struct(F.col("up").alias("node"), (F.col("back") + 2**k).alias("back"))
         both = F.when(F.col("up").isNull(), F.array(here)).otherwise(F.array(here, higher))
         paths = paths.join(jump, ["tree", "node"], "left").select("tree", "leaf", F.explode(both).alias("at")).select("tree", "leaf", "at.*")
