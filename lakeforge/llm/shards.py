@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeforge.llm.shared import kept
 from lakeforge.session import fresh_dir
 
 BUCKET_BYTES = 32_000_000  # text in a bucket, on average
@@ -56,7 +57,7 @@ def read_shards(spark: SparkSession, path: str, id_type: str = "long") -> DataFr
     rows = spark.read.schema(f"id {id_type}, text string, bucket int, place long, shard int").parquet(path)
     counts = rows.groupBy("shard", "bucket").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("shard").orderBy("bucket")) - F.col("n")
-    starts = counts.select("shard", "bucket", before.alias("start"))
+    starts = kept(counts.select("shard", "bucket", before.alias("start")), "bucket-starts")  # its known size decides how it is joined
     return rows.join(starts, ["shard", "bucket"]).select("id", "text", "shard", (F.col("start") + F.col("place")).alias("slot"))
 
 
