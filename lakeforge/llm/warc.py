@@ -87,11 +87,11 @@ class ArchiveFile:
         return self.name, self.records, self.bytes, self.sha1.hexdigest()
 
 
-def range_of(pages: DataFrame, range_bytes: int) -> Column:
-    """The number of each page's range: bins of the id range are joined until one has ``range_bytes``."""
+def range_of(pages: DataFrame, range_bytes: int) -> tuple[Column, int]:
+    """The number of each page's range, and how many there are: bins of the id range are joined until one has ``range_bytes``."""
     low, high = pages.agg(F.min("id"), F.max("id")).first()
     if low is None:
-        return F.lit(0)
+        return F.lit(0), 1
     width = (high - low) // BINS + 1
     place = F.coalesce(((F.col("id") - low) / width).cast("long"), F.lit(0))
     sizes = pages.groupBy(place.alias("bin")).agg(F.sum(F.coalesce(F.octet_length("payload"), F.lit(0)) + 500).alias("bytes")).collect()
@@ -101,7 +101,8 @@ def range_of(pages: DataFrame, range_bytes: int) -> Column:
             starts.append(row.bin)
             total = 0
         total += row.bytes
-    return F.size(F.filter(F.array(*map(F.lit, starts)).cast("array<long>"), lambda s: s <= place)) if starts else F.lit(0)
+    number = F.size(F.filter(F.array(*map(F.lit, starts)).cast("array<long>"), lambda s: s <= place)) if starts else F.lit(0)
+    return number, len(starts) + 1
 
 
 def revisits(pages: DataFrame) -> DataFrame:
@@ -115,11 +116,11 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
                   file_bytes: int = FILE_BYTES, range_bytes: int = RANGE_BYTES, date: str = DATE) -> DataFrame:
     """Write all pages to the new ``folder`` and return the manifest: file, records, bytes, sha1."""
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), F.col(payload_col).alias("payload"))
-    number = range_of(rows, range_bytes)
+    number, ranges = range_of(rows, range_bytes)
     # What a page refers to sorts right before it, so the pages themselves are shuffled just once.
     notes = kept(revisits(rows), "revisits").select("id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("payload"), "sha1", "refers_to")
     both = rows.select("id", "url", "payload", F.lit(None).cast("string").alias("sha1"), F.lit(None).cast("long").alias("refers_to")).union(notes)
-    ordered = both.withColumn("range", number).repartitionByRange("range").sortWithinPartitions("range", "id", F.col("sha1").isNull(), "payload", "url")
+    ordered = both.withColumn("range", number).repartitionByRange(ranges, "range").sortWithinPartitions("range", "id", F.col("sha1").isNull(), "payload", "url")
     files, path = filesystems.FileSystem.from_uri(folder)
     files.create_dir(path)
 
@@ -192,7 +193,8 @@ def read_archive(manifest: DataFrame, folder: str, payloads: bool = False) -> Da
             if rows:
                 yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-    return manifest.select("file").repartition("file").mapInArrow(read, RECORDS + (", payload binary" if payloads else ""))
+    each = manifest.select("file").repartition(max(1, manifest.count()))
+    return each.mapInArrow(read, RECORDS + (", payload binary" if payloads else ""))
 
 
 def archive_and_read(pages: DataFrame, **options) -> DataFrame:
