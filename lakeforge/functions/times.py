@@ -10,32 +10,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Lap time text such as 1:27.452 (minutes, two-digit seconds, milliseconds).
-LAP_TIME_PATTERN = r"^(\d{1,6}):([0-5]\d)\.(\d{3})$"
+LAP_TIME_PATTERN = r"^(\d+):([0-5]\d)\.(\d{3})$"
 # Seconds with milliseconds, such as 23.117 (a pit-stop duration).
-SECONDS_PATTERN = r"^(\d{1,9})\.(\d{3})$"
+SECONDS_PATTERN = r"^(\d+)\.(\d{3})$"
 # Gap to the winner, such as +5.478.
-GAP_PATTERN = r"^\+(\d{1,9})\.(\d{3})$"
+GAP_PATTERN = r"^\+(\d+)\.(\d{3})$"
 
 
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).try_cast("bigint")
-
-
-def _guard(text: Column, pattern: str, value: Column) -> Column:
-    return F.when(text.rlike(pattern), value.cast("int"))
+def _millis(text: Column, pattern: str, *units: int) -> Column:
+    """The sum of the pattern's groups, each in its unit of milliseconds, as int; NULL if it does not fit one."""
+    total = F.lit(0).cast("bigint")
+    for k, unit in enumerate(units, 1):
+        total = F.try_add(total, F.try_multiply(F.regexp_extract(text, pattern, k).try_cast("bigint"), F.lit(unit).cast("bigint")))
+    return F.when(text.rlike(pattern), total.try_cast("int"))
 
 
 def lap_time_ms(text: Column) -> Column:
     """'M:SS.mmm' to whole milliseconds as int."""
-    p = LAP_TIME_PATTERN
-    value = _group(text, p, 1) * 60000 + _group(text, p, 2) * 1000 + _group(text, p, 3)
-    return _guard(text, p, value)
+    return _millis(text, LAP_TIME_PATTERN, 60_000, 1000, 1)
 
 
 def seconds_ms(text: Column) -> Column:
     """'S.mmm' to whole milliseconds as int."""
-    p = SECONDS_PATTERN
-    return _guard(text, p, _group(text, p, 1) * 1000 + _group(text, p, 2))
+    return _millis(text, SECONDS_PATTERN, 1000, 1)
 
 
 def duration_ms(text: Column) -> Column:
@@ -45,8 +42,7 @@ def duration_ms(text: Column) -> Column:
 
 def gap_ms(text: Column) -> Column:
     """Race time of a non-winner, '+S.mmm', to the gap in milliseconds; the winner's clock time gives NULL."""
-    p = GAP_PATTERN
-    return _guard(text, p, _group(text, p, 1) * 1000 + _group(text, p, 2))
+    return _millis(text, GAP_PATTERN, 1000, 1)
 
 
 def micros_to_ts(col: Column) -> Column:

@@ -160,7 +160,8 @@ def append_conforming(spark: SparkSession, path: str, batch: DataFrame, evolve:
         staged = stage(combined, "evolved")
         overwrite(staged, path)
     else:
-        batch.select(*table.columns).write.mode("append").parquet(path)
+        filled = [F.col(f.name) if f.name in batch.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in table.schema]
+        batch.select(*filled).write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
 
