@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.functions import times
-from lakeforge.session import fresh_dir, spread
+from lakeforge.session import fresh_dir
 from lakeforge.sources import files, store
 from lakeforge.sources.schemas import RACING_SCHEMAS, schema_of
 from lakeforge.sources.tables import read_table, table_path
@@ -31,7 +31,7 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
 def events_json_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the clickstream as JSON records and read the folder back with the declared schema."""
     out = folder or fresh_dir(spark, "events-json")
-    files.write_json_records(spread(events(spark, data_dir)), out)
+    files.write_json_records(events(spark, data_dir), out)
     return files.read_json_records(spark, out, schema_of("web_events"))
 
 
@@ -116,21 +116,13 @@ def cluster_events_by_user(
 def reconcile(source: DataFrame, copy: DataFrame) -> DataFrame:
     """Row counts of both sides and rows missing from / extra in the copy, with multiplicity.
 
-    Each count is a one-row aggregate; the four are stacked and pivoted into one row (no
-    join, so no cross product)."""
-    c = copy.select(*source.columns)
-    measures = {
-        "source_rows": source,
-        "copy_rows": c,
-        "missing_rows": source.exceptAll(c),
-        "extra_rows": c.exceptAll(source),
-    }
-    stacked = None
-    for name, df in measures.items():
-        one = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("measure"), "n")
-        stacked = one if stacked is None else stacked.unionByName(one)
-    return stacked.groupBy().pivot("measure", list(measures)).agg(F.sum("n")).select(
-        *[F.col(m).cast("bigint") for m in measures]
+    Both sides are stacked and equal rows counted together, so each is read and shuffled once."""
+    sides = [df.select(F.struct(*source.columns).alias("row"), F.lit(k).alias("side")) for k, df in enumerate((source, copy))]
+    rows = sides[0].union(sides[1]).groupBy("row").agg(F.count_if(F.col("side") == 0).alias("a"), F.count_if(F.col("side") == 1).alias("b"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    return rows.agg(
+        total(F.col("a")).alias("source_rows"), total(F.col("b")).alias("copy_rows"),
+        total(F.greatest(F.col("a") - F.col("b"), F.lit(0))).alias("missing_rows"), total(F.greatest(F.col("b") - F.col("a"), F.lit(0))).alias("extra_rows"),
     )
 
 

@@ -172,7 +172,7 @@ def load_fact(
     spark: SparkSession, data_dir: str, name: str, layer: Layer, data_source: str,
     file_date: dt.date | None = None, up_to: dt.date | None = None, fmt: str = "parquet",
 ) -> DataFrame:
-    """Incremental load of one batch (``file_date``) or all batches up to ``up_to``."""
+    """Incremental load of one batch (``file_date``), of all batches up to ``up_to``, or of all there are."""
     raw = read_feed(spark, data_dir, name, fmt)
     if file_date is not None:
         raw = raw.filter(F.col("file_date") == F.lit(file_date))
@@ -188,7 +188,7 @@ def load_fact(
 def _fact_query(name: str):
     def run(spark: SparkSession, data_dir: str, data_source: str = DEFAULT_SOURCE):
         layer = Layer(fresh_dir(spark, "racing"))
-        return load_fact(spark, data_dir, name, layer, data_source, up_to=latest_batch_date(spark, data_dir))
+        return load_fact(spark, data_dir, name, layer, data_source)
 
     run.__name__ = f"ingest_{name}"
     run.__doc__ = f"Catch-up load of every {name} batch into a new processed layer; returns the table."
@@ -209,15 +209,11 @@ def ingest_all(
     catch_up: bool = True,
 ) -> DataFrame:
     """The four full loads, then the four fact loads for ``file_date`` (with ``catch_up``, every
-    batch up to it).  Loads of different tables are independent and run concurrently; each is
-    idempotent, so a run stopped part-way can simply be repeated."""
-    run_together([
-        lambda n=name: load_dimension(spark, data_dir, n, layer, data_source, file_date) for name in DIMENSIONS
-    ])
-    if catch_up:
-        run_together([lambda n=name: load_fact(spark, data_dir, n, layer, data_source, up_to=file_date) for name in FACTS])
-    else:
-        run_together([lambda n=name: load_fact(spark, data_dir, n, layer, data_source, file_date=file_date) for name in FACTS])
+    batch up to it).  Each load is idempotent, so a run stopped part-way can simply be repeated."""
+    for name in DIMENSIONS:
+        load_dimension(spark, data_dir, name, layer, data_source, file_date)
+    for name in FACTS:
+        load_fact(spark, data_dir, name, layer, data_source, **{"up_to" if catch_up else "file_date": file_date})
     counts = [(n, spark.read.parquet(layer.table(n)).count()) for n in DIMENSIONS + FACTS]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
@@ -225,7 +221,8 @@ def ingest_all(
 def ingest_all_files(spark: SparkSession, data_dir: str, data_source: str = DEFAULT_SOURCE) -> DataFrame:
     """Load everything up to the newest batch into a new layer; row count per processed table."""
     layer = Layer(fresh_dir(spark, "racing"))
-    return ingest_all(spark, data_dir, layer, latest_batch_date(spark, data_dir), data_source)
+    newest = [read_feed(spark, data_dir, name).agg(F.max("file_date")).first()[0] for name in FACTS]
+    return ingest_all(spark, data_dir, layer, max((d for d in newest if d), default=None), data_source)
 
 
 # ---------------------------------------------------------------- presentation jobs

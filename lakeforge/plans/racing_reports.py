@@ -9,7 +9,7 @@ constant states the same result in plain SQL over the raw tables, for tests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeforge.functions import text, times
@@ -145,11 +145,17 @@ def season_comparison(
 ) -> DataFrame:
     """Drivers in both seasons' standings, with points, wins and rank side by side.
 
-    Without seasons given, the two newest seasons with standings are compared."""
+    A season that is not given is the newest with results other than the given one; without
+    both, ``season_a`` is the second newest."""
     st = driver_standings(spark, data_dir)
     if season_a is None or season_b is None:
-        newest = [r[0] for r in st.select("race_year").distinct().orderBy(F.desc("race_year")).limit(2).collect()]
-        season_b, season_a = newest[0], newest[-1]
+        raced = read_table(spark, data_dir, "races").join(read_table(spark, data_dir, "results"), "raceId", "left_semi")
+        years = raced.select("year").distinct().orderBy(F.desc("year")).limit(3).collect()
+        free = [r.year for r in years if r.year not in (season_a, season_b)] or [r.year for r in years]
+        if season_b is None:
+            season_b = free.pop(0) if free else None
+        if season_a is None:
+            season_a = free[0] if free else season_b
     a = st.filter(F.col("race_year") == season_a).select(
         "driver_id", "driver_name", F.col("total_points").alias("total_points_a"),
         F.col("wins").alias("wins_a"), F.col("rank").alias("rank_a"),
@@ -340,12 +346,10 @@ GROUP BY race_year, constructor_id
 
 def race_fastest_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fastest lap of each race and every driver who set it, at the lowest lap they did."""
-    laps = one_per_key(read_table(spark, data_dir, "lap_times"), ["raceId", "driverId", "lap"]).select(
-        "raceId", "driverId", "lap", "milliseconds", "time"
-    )
-    best = laps.groupBy("raceId").agg(F.min("milliseconds").alias("milliseconds"))
-    fastest = laps.join(best, ["raceId", "milliseconds"])
-    per_driver = earliest_per_key(fastest, ["raceId", "driverId"], "lap")
+    # Each driver's best first (repeated laps do no harm), then the race's best among those few rows.
+    own = read_table(spark, data_dir, "lap_times").groupBy("raceId", "driverId").agg(F.min(F.struct("milliseconds", "lap", "time")).alias("best"))
+    least = F.min("best.milliseconds").over(Window.partitionBy("raceId"))
+    per_driver = own.withColumn("least", least).where("best.milliseconds = least").select("raceId", "driverId", "best.*")
     races = read_table(spark, data_dir, "races").select("raceId", F.col("year").alias("race_year"))
     return per_driver.join(races, "raceId", "left").select(
         F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
@@ -628,7 +632,8 @@ def grid_finish_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
         res.join(races, "raceId")
         .groupBy("race_year")
         .agg(
-            F.corr(F.col("grid").cast("double"), F.col("positionOrder").cast("double")).alias("grid_finish_corr"),
+            # corr() raises where one side never varies; this is NULL there.
+            F.try_divide(F.covar_pop("grid", "positionOrder"), F.stddev_pop("grid") * F.stddev_pop("positionOrder")).alias("grid_finish_corr"),
             F.stddev_samp(pts).alias("points_std"),
             F.var_pop(pts).alias("points_var_pop"),
             F.sum_distinct(pts).alias("distinct_point_values"),

@@ -88,7 +88,7 @@ def loan_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     parts = read_table(spark, data_dir, "part").select(F.col("p_partkey").alias("l_partkey"), "p_name", "p_brand")
     titles = (
-        ln.select("l_partkey").join(parts, "l_partkey")
+        read_table(spark, data_dir, "lineitem").select("l_partkey").join(parts, "l_partkey")
         .filter(F.col("p_brand").isNotNull())
         .groupBy("p_brand").agg(F.count_distinct("p_name").alias("titles"))
     )
