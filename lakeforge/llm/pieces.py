@@ -250,7 +250,7 @@ def encode(spark: SparkSession, table: PieceTable, text: Column) -> Column:
             lengths = np.concatenate([np.zeros(0, np.int64), *(x[1] for x in done)])
             yield pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), pa.array(ids, pa.int32()))
 
-    return run(text)
+    return run.asNondeterministic()(text)  # else the optimizer may encode again wherever the ids are used
 
 
 def decode(spark: SparkSession, table: PieceTable, ids: Column) -> Column:

@@ -198,7 +198,7 @@ def scan(spark: SparkSession, network: SecretNetwork, text: Column) -> Column:
         rows = (find(t.as_py(), shared.value) for t in texts)
         return pa.array([[dict(zip(("kind", "start", "end", "score"), s)) for s in row] for row in rows], kind)
 
-    return run(text)
+    return run.asNondeterministic()(text)  # else the optimizer may scan again wherever the spans are used
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
