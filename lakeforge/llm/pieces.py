@@ -27,7 +27,8 @@ SPACE = "▁"  # how pieces write a space
 NONE = np.iinfo(np.int32).max
 LONG_WORD = 400  # symbols; longer words go through a heap, as a round for each join would be quadratic
 KEPT_WORDS = 400_000  # words whose ids a task remembers before it starts anew
-SLICE_BYTES = 4_000_000  # text worked on at once
+SLICE_BYTES = 1_000_000  # text worked on at once
+ROUND_WORDS = 20_000  # words merged at once; their arrays stay small
 
 
 class PieceTable:
@@ -196,8 +197,9 @@ class Encoder:
             counts.append(len(found))
         if len(self.index) > KEPT_WORDS:
             self.forget()
-        if new := set(words).difference(self.index):
-            self.learn(list(new))
+        new = list(set(words).difference(self.index))
+        for i in range(0, len(new), ROUND_WORDS):
+            self.learn(new[i : i + ROUND_WORDS])
         which = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
         lengths = self.lengths[which]
         ends = np.cumsum(lengths)
