@@ -3,7 +3,10 @@
 Clusters of about equal size are learned from a bounded sample; their centres fit in memory and
 are searched through a neighbour graph.  Every vector is posted to its closest cluster and, near a
 boundary, to others about as close.  A query reads the lists whose centres are not much farther
-than the closest, so few in dense regions and many where nothing is near.  Scores are exact.
+than the closest, or than its nearest in the sample, so few in dense regions and many where nothing
+is near.  How many it may read grows with the number of lists, so that large tables lose no recall.
+The nearest of the sample are candidates too, so no query gets fewer results than there are vectors
+for.  Scores are exact.
 
 Adding one component to the stored vectors gives them all the same length, which turns the largest
 inner product into the smallest distance.  Vectors that are null, zero, or hold null or non-finite
@@ -24,7 +27,8 @@ from lakeforge.llm.shared import kept
 SAMPLE = 20_000  # vectors that clusters are learned from, and that give each query its first bound
 LIST_ROWS = 500  # vectors in a list, on average, until there are SAMPLE / 8 lists
 COPIES, BOUNDARY = 4, 1.1  # a vector is posted to at most so many lists, this much farther than the closest
-WIDTH, PRUNE = 64, 1.25  # a query reads at most so many lists, this much farther than the closest
+WIDTH, GROWTH = 64, 4  # a query may read so many lists, or GROWTH times the root of their number if that is more
+PRUNE = 1.25  # lists this much farther than the closest are read
 BLOCK = 4_000  # vectors or queries of one list that meet in one task; larger lists are split
 
 
@@ -59,21 +63,22 @@ def balanced_centres(x: np.ndarray, most: int, rng: np.random.Generator) -> np.n
 
 @dataclass
 class ListIndex:
-    """Centres of the lists, their neighbour graph, and the sample that bounds each query's result."""
+    """Centres of the lists, their neighbour graph, and the sample (with its ids) that each query's result starts from."""
 
     centres: np.ndarray
     graph: np.ndarray
     longest: float
     sample: np.ndarray
+    ids: np.ndarray
 
     @classmethod
-    def learn(cls, x: np.ndarray, longest: float, lists: int, seed: int = 5) -> ListIndex:
+    def learn(cls, x: np.ndarray, ids: np.ndarray, longest: float, lists: int, seed: int = 5) -> ListIndex:
         rng = np.random.default_rng(seed)
         centres = balanced_centres(cls.level(x, longest), max(1, -(-len(x) // lists)), rng)
         degree = min(24, len(centres))
         near = np.concatenate([np.argsort(cls._distances(centres[i : i + 512], centres), axis=1)[:, :degree] for i in range(0, len(centres), 512)])
         far = rng.integers(0, len(centres), (len(centres), 8))  # long links lead from one region to the next
-        return cls(centres, np.hstack([near, far]), longest, x)
+        return cls(centres, np.hstack([near, far]), longest, x, ids)
 
     @staticmethod
     def level(x: np.ndarray, longest: float) -> np.ndarray:
@@ -119,19 +124,40 @@ class ListIndex:
             best = np.argpartition(far, width - 1, axis=1)[:, :width]
             pool[live], distance[live] = np.take_along_axis(both, best, 1), np.take_along_axis(far, best, 1)
 
-    def lists_of(self, x: np.ndarray, queries: bool) -> tuple[np.ndarray, np.ndarray]:
-        """(row, list) for each list that a row is posted to, or that a query reads."""
-        most, ratio = (WIDTH, PRUNE) if queries else (COPIES, BOUNDARY)
-        level = np.hstack([x * (self.longest / np.linalg.norm(x, axis=1, keepdims=True)), np.zeros((len(x), 1))]) if queries else self.level(x, self.longest)
-        found, distance = self.search(level.astype(np.float32), WIDTH if queries else 4 * COPIES)
-        row, k = np.nonzero(distance[:, :most] <= ratio * distance[:, :1] + 1e-6)
+    def lists_of(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(row, list) for each list that a row is posted to."""
+        found, distance = self.search(self.level(x, self.longest), 4 * COPIES)
+        row, k = np.nonzero(distance[:, :COPIES] <= BOUNDARY * distance[:, :1] + 1e-6)
         return row, found[row, k]
 
-    def bounds(self, x: np.ndarray, k: int) -> np.ndarray:
-        """A score that each query's ``k`` nearest reach for sure: the sample alone has so many (and perhaps the query)."""
-        if len(self.sample) <= k:
-            return np.full(len(x), -np.inf)
-        return np.concatenate([np.partition(x[i : i + 256] @ self.sample.T, -k - 1, axis=1)[:, -k - 1] for i in range(0, len(x), 256)])
+    def lists_for(self, x: np.ndarray, bound: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(row, list) for each list that a query reads, if its result is sure to reach the score ``bound``.
+
+        Queries read so many lists that comparing them with all centres is faster than the graph."""
+        norm = np.linalg.norm(x, axis=1)
+        level = np.hstack([x * (self.longest / norm)[:, None], np.zeros((len(x), 1))]).astype(np.float32)
+        distance = np.sqrt(self._distances(level, self.centres))
+        most = min(len(self.centres), max(WIDTH, int(GROWTH * len(self.centres) ** 0.5)))
+        near = np.argpartition(distance, most - 1, axis=1)[:, :most]
+        reach = np.sqrt(np.maximum(0, 2 * self.longest**2 - 2 * self.longest * bound / norm))  # the bound as a distance
+        limit = np.maximum(PRUNE * distance.min(axis=1), reach) + 1e-6
+        row, k = np.nonzero(np.take_along_axis(distance, near, 1) <= limit[:, None])
+        return row, near[row, k]
+
+    def sampled(self, x: np.ndarray, names: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(row, id, score) of each query's ``k`` nearest in the sample, by row; and the score that its result reaches for sure."""
+        found, bounds = [], []
+        for i in range(0, len(x), 256):
+            scores = x[i : i + 256] @ self.sample.T
+            scores[self.ids == names[i : i + 256, None]] = -np.inf
+            most = min(k, scores.shape[1])
+            near = np.argpartition(scores, -most, axis=1)[:, -most:]
+            best = np.take_along_axis(scores, near, 1)
+            bounds.append(best.min(axis=1) if most == k else np.full(len(best), -np.inf))
+            row, at = np.nonzero(best > -np.inf)
+            at = near[row, at]
+            found.append((i + row, self.ids[at], (x[i + row] * self.sample[at]).sum(axis=1)))
+        return *(np.concatenate(c) for c in zip(*found)), np.concatenate(bounds)
 
 
 def usable(vector: Column) -> Column:
@@ -160,31 +186,41 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
     share = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, SAMPLE / most.n)) + 1
     sample = rows.where(share).select("id", "vector").orderBy("id").toArrow()
     lists = max(1, min(most.n // LIST_ROWS, SAMPLE // 8))
-    index = ListIndex.learn(_matrix(sample["vector"].combine_chunks()), float(np.sqrt(most.longest)), lists)
+    index = ListIndex.learn(_matrix(sample["vector"].combine_chunks()), sample["id"].to_numpy(), float(np.sqrt(most.longest)), lists)
     shared = spark.sparkContext.broadcast(index)
 
+    def posting(part: pa.RecordBatch, row: np.ndarray, lists: np.ndarray, bound: np.ndarray | None = None, near: tuple = ()) -> pa.RecordBatch:
+        """A row for each list; a query's first has its nearest in the sample."""
+        sizes = np.zeros(len(row) + 1, np.int32)
+        if near:
+            sizes[1 + np.flatnonzero(np.diff(row, prepend=-1))] = np.bincount(near[0], minlength=len(part))
+        ids, scores = near[1:] or (np.zeros(0, np.int64), np.zeros(0))
+        known = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes, dtype=np.int32)), pa.StructArray.from_arrays([pa.array(ids, pa.int64()), pa.array(scores)], ["id", "score"]))
+        own = part.take(pa.array(row))
+        columns = [own["id"], own["vector"], pa.array(np.full(len(row), bool(near))), pa.array(lists, pa.int32()), pa.array(np.zeros(len(row)) if bound is None else bound[row]), known]
+        return pa.record_batch(columns, ["id", "vector", "query", "list", "bound", "near"])
+
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = shared.value
         for whole in batches:
             for start in range(0, len(whole), 1000):
                 batch = whole.slice(start, 1000)
-                x, asks = _matrix(batch["vector"]), batch["query"].to_numpy(zero_copy_only=False)
-                for queries in (False, True):
-                    own = np.flatnonzero(asks) if queries else np.arange(len(x))
-                    if not len(own):
-                        continue
-                    row, number = shared.value.lists_of(x[own], queries)
-                    bound = shared.value.bounds(x[own], k)[row] if queries else np.zeros(len(row))
-                    part = batch.take(pa.array(own[row]))
-                    yield pa.record_batch([part["id"], part["vector"], pa.array(np.full(len(row), queries)), pa.array(number, pa.int32()), pa.array(bound)],
-                                          ["id", "vector", "query", "list", "bound"])
-
-    posted = kept(rows.mapInArrow(post, "id long, vector array<double>, query boolean, list int, bound double"), "postings")
+                yield posting(batch, *index.lists_of(_matrix(batch["vector"])))
+            asks = whole.filter(whole["query"])
+            for start in range(0, len(asks), 250):
+                part = asks.slice(start, 250)
+                x = _matrix(part["vector"])
+                *near, bound = index.sampled(x, part["id"].to_numpy(), k)
+                yield posting(part, *index.lists_for(x, bound), bound, tuple(near))
+
+    posted = kept(rows.mapInArrow(post, "id long, vector array<double>, query boolean, list int, bound double, near array<struct<id: long, score: double>>"), "postings")
+    sampled = posted.where("query").select(F.col("id").alias("query"), F.inline("near"))
     # A list with more vectors or queries than a task should hold is split; each part of one meets each part of the other.
     counts = posted.groupBy("list").agg(F.count_if(~F.col("query")).alias("v"), F.count_if("query").alias("q")).where("q > 0")
     parts = counts.select("list", F.ceil(F.col("v") / BLOCK).cast("int").alias("v"), F.ceil(F.col("q") / BLOCK).cast("int").alias("q"))
     own = F.pmod(F.xxhash64("id"), F.when(F.col("query"), F.col("q")).otherwise(F.col("v"))).cast("int")
     others = F.sequence(F.lit(0), F.when(F.col("query"), F.col("v")).otherwise(F.col("q")) - 1)
-    dealt = posted.join(F.broadcast(parts), "list").withColumn("own", own).withColumn("other", F.explode(others))  # at most SAMPLE / 4 lists
+    dealt = posted.drop("near").join(F.broadcast(parts), "list").withColumn("own", own).withColumn("other", F.explode(others))  # at most SAMPLE / 4 lists
     dealt = dealt.withColumn("block", F.when(F.col("query"), F.struct(F.col("own").alias("q"), F.col("other").alias("v"))).otherwise(F.struct(F.col("other").alias("q"), F.col("own").alias("v"))))
 
     def compare(block: pa.Table) -> pa.Table:
@@ -210,6 +246,6 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
         return pa.table(dict(zip(("query", "id", "score"), columns)))
 
     close = dealt.groupBy("list", "block").applyInArrow(compare, "query long, id long, score double")
-    once = close.groupBy("query", "id").agg(F.max("score").alias("score"))  # boundary vectors are found in several lists
+    once = close.union(sampled).groupBy("query", "id").agg(F.max("score").alias("score"))  # boundary vectors are found in several lists
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
     return once.withColumn("rank", rank).where(F.col("rank") <= k).select("query", "rank", "id", "score")

@@ -52,3 +52,32 @@ def test_recall_and_split_lists(spark, monkeypatch):
     want, got = brute(rows, lambda i: i % 20 == 0, 10), found(spark, rows, 10)
     hits = sum(len({j for j, _ in want[i]} & {j for j, _ in got[i]}) for i in want)
     assert got.keys() == want.keys() and hits >= 0.9 * 10 * len(want)
+
+
+def test_recall_with_thousands_of_lists():
+    rng = np.random.default_rng(3)
+    x = rng.standard_normal((400_000, 64), np.float32)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    index = vectors.ListIndex.learn(x[:20_000].astype(np.float64), np.arange(20_000), 1.0, 2500)
+    assert len(index.centres) > 2000
+    asks = x[-100:]
+    scores = asks @ x.T
+    scores[np.arange(100), np.arange(len(x) - 100, len(x))] = -np.inf
+    true = np.argpartition(scores, -20, axis=1)[:, -20:]
+    *_, bound = index.sampled(asks.astype(np.float64), np.arange(len(x) - 100, len(x)), 20)
+    read = np.zeros((100, len(index.centres)), bool)
+    read[index.lists_for(asks.astype(np.float64), bound)] = True
+    row, lists = index.lists_of(x[true.ravel()])
+    hits = np.zeros(true.size, bool)
+    np.logical_or.at(hits, row, read[row // 20, lists])
+    assert hits.mean() >= 0.9
+
+
+def test_a_query_far_from_its_neighbours_gets_all_results(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    rows = [(i, rng.standard_normal(8).astype(np.float32).tolist()) for i in range(3000)]
+    monkeypatch.setattr(vectors, "LIST_ROWS", 10)
+    monkeypatch.setattr(vectors, "WIDTH", 1)
+    monkeypatch.setattr(vectors, "GROWTH", 0)
+    want, got = brute(rows, lambda i: i % 20 == 0, 20), found(spark, rows, 20)
+    assert {i: [j for j, _ in v] for i, v in got.items()} == {i: [j for j, _ in v] for i, v in want.items()}
