@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakeforge.llm import contamination, languages, pieces, secrets, simhash
 from lakeforge.llm.queries import LABELLED_FINDINGS
-from lakeforge.llm.shared import kept
+from lakeforge.llm.shared import kept, numbered
 from lakeforge.sources.tables import read_table
 
 
@@ -29,10 +29,12 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near duplicates the document with the smallest id stays."""
-    groups = simhash.near_duplicates(docs)
-    extra = groups.where("id <> component").select(F.col("id").alias("doc_id"))
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near duplicates one row stays: the one with the smallest id, null ids last."""
+    rows = numbered(docs, "numbered-documents")
+    key = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("doc_id"), "row")
+    groups = simhash.near_duplicates(rows.select(key.alias("key"), F.col("doc.text").alias("text")), "key")
+    extra = groups.where("id.row <> component.row").select("id.row")
+    return rows.join(extra, "row", "left_anti").select("doc.*")
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeforge.llm.shared import kept, spaced, words_of
+from lakeforge.llm.shared import kept, numbered, spaced, words_of
 
 BLOCK_WORDS = 200_000  # words of items in one automaton (some 100 MB in a task)
 GAP = " … "  # stands for removed words, so that what remains does not join to a new passage
@@ -200,11 +200,14 @@ def without_ranges(text: str, ranges: list[tuple[int, int]]) -> str:
     return b"".join([*parts, raw[at:]]).decode()
 
 
-def remove_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 10,
+def remove_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", window: int = 10,
                  most_covered: float = 0.5, **columns) -> DataFrame:
     """``docs`` with leaked passages cut out of the texts; documents that are leaked in more than
-    ``most_covered`` of their words go.  Other documents stay exactly as they are."""
-    found = find_leaks(docs, items, id_col, text_col, window=window, **columns).where("n_hit > 0")
+    ``most_covered`` of their words go.  Other documents stay exactly as they are.  Each row is
+    judged by its own text, also where ids are null or repeat."""
+    rows = numbered(docs, "numbered-documents")
+    texts = rows.select("row", F.col("doc")[text_col].alias("text"))
+    found = find_leaks(texts, items, "row", "text", window=window, **columns).where("n_hit > 0")
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
@@ -212,6 +215,6 @@ def remove_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
         return pa.array([without_ranges(t, [(r["start"], r["end"]) for r in rs]) if t and rs else t for t, rs in rows], pa.string())
 
     leak = found.select(F.struct("id", "n_words", "n_hit", "ranges").alias("leak"))
-    joined = docs.select(F.struct(*docs.columns).alias("doc")).join(leak, F.col("doc")[id_col] == F.col("leak.id"), "left")
+    joined = rows.join(leak, F.col("row") == F.col("leak.id"), "left")
     stay = joined.where(F.col("leak").isNull() | (F.col("leak.n_hit") <= most_covered * F.col("leak.n_words")))
     return stay.select(F.col("doc").withField(text_col, cut(F.col("doc")[text_col], F.col("leak.ranges"))).alias("doc")).select("doc.*")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakeforge.session import fresh_dir
 
@@ -28,3 +29,10 @@ def kept(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def numbered(docs: DataFrame, name: str) -> DataFrame:
+    """(row, doc): every row of ``docs`` with a number of its own, written once so that the numbers stay.
+
+    Ids may be null or repeat; these numbers tell all rows apart."""
+    return kept(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), name)

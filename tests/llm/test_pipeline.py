@@ -37,6 +37,21 @@ def test_stages(spark):
     assert {i: pieces.decode_ids(table, x) for i, x in ids.items()} == {i: r.text for i, r in left.items()}
 
 
+def test_rows_with_null_or_repeated_ids_are_judged_by_their_own_text(spark):
+    rng = random.Random(6)
+    prose = lambda n=120: " ".join("".join(rng.choices(["an", "re", "the", "on", "ver", "lo"], k=rng.randint(1, 4))) for _ in range(n))
+    copied, clean, whole, unnamed, passage = prose(), prose(), prose(), prose(), prose(30)
+    leaky, short = f"{prose()} {passage} {prose()}", prose(12)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    frame = lambda rows: spark.createDataFrame([(i, t, "en", "s", 1, "x") for i, t in rows], SCHEMA)
+    once = corpus_pipeline.drop_near_duplicates(spark, frame([(1, copied), (2, copied), (2, clean), (3, whole), (3, whole), (None, unnamed), (None, unnamed), (None, copied)]), folder)
+    assert sorted((r.doc_id or 0, r.text) for r in once.collect()) == sorted([(1, copied), (2, clean), (3, whole), (0, unnamed)])
+    cut = corpus_pipeline.remove_benchmark_passages(spark, frame([(4, leaky), (4, short), (None, leaky), (None, clean)]), folder)
+    left = sorted((r.doc_id or 0, r.text) for r in cut.collect())
+    assert len(left) == 4 and (4, short) in left and (0, clean) in left and not any(passage in t for _, t in left)
+
+
 def test_no_documents(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     spark.createDataFrame([], SCHEMA).write.parquet(f"{folder}/documents.parquet")
