@@ -10,7 +10,8 @@ Anything in a message or role that looks like a marker gets a backslash, and los
 back, so any text survives.  ``loss`` lists where the assistant's messages stand in the text.
 
 Built from DataFrame functions alone.  Null roles, texts and scores count as empty and 0; a parent
-that is missing makes its replies roots; replies that answer each other in a ring are left out."""
+that is missing makes its replies roots; replies that answer each other in a ring are left out.
+Messages whose tree is null form one tree."""
 
 from __future__ import annotations
 
@@ -37,7 +38,8 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     ``messages`` has tree, node (unique in its tree), parent and score.  A path scores the sum of
     its messages; ties go to the smaller leaf.  ``back`` counts from the leaf, which is 0."""
-    rows = kept(messages.select("tree", "node", "parent", F.coalesce("score", F.lit(0.0)).cast("double").alias("score")), "messages")
+    # Inside a struct a null tree equals itself, so joins keep its messages.
+    rows = kept(messages.select(F.struct("tree").alias("tree"), "node", "parent", F.coalesce("score", F.lit(0.0)).cast("double").alias("score")), "messages")
     known = rows.select("tree", F.col("node").alias("up"))
     state = kept(rows.withColumnRenamed("parent", "up").join(known.withColumn("there", F.lit(True)), ["tree", "up"], "left").select(
         "tree", "node", F.when(F.col("there"), F.col("up")).alias("up"), "score"
@@ -58,16 +60,16 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         here, higher = F.struct("node", "back"), F.struct(F.col("up").alias("node"), (F.col("back") + 2**k).alias("back"))
         both = F.when(F.col("up").isNull(), F.array(here)).otherwise(F.array(here, higher))
         paths = paths.join(jump, ["tree", "node"], "left").select("tree", "leaf", F.explode(both).alias("at")).select("tree", "leaf", "at.*")
-    return paths
+    return paths.select("tree.tree", "leaf", "node", "back")
 
 
 def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     """(tree, leaf, formatted, loss) for the best paths; ``loss`` holds start and end in code points.
 
     ``messages`` has tree, node, parent, score, role and text."""
-    texts = messages.select("tree", "node", *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")))
+    texts = messages.select(F.struct("tree").alias("tree"), "node", *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")))
     head, body = F.concat(F.lit(TURN), escape(F.col("role")), F.lit(TEXT)), escape(F.col("text"))
-    turns = best_paths(messages, branches).join(texts, ["tree", "node"]).select(
+    turns = best_paths(messages, branches).withColumn("tree", F.struct("tree")).join(texts, ["tree", "node"]).select(
         "tree", "leaf", "back", F.concat(head, body, F.lit(END)).alias("piece"), F.length(head).alias("head"), F.length(body).alias("body"),
         (F.col("role") == LEARNED_ROLE).alias("learned"),
     )
@@ -78,7 +80,7 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     )
     grouped = placed.groupBy("tree", "leaf").agg(F.array_sort(F.collect_list("turn")).alias("turns"))
     learned = F.transform(F.filter("turns", lambda t: t.learned), lambda t: F.struct(t.start.alias("start"), t.end.alias("end")))
-    return grouped.select("tree", "leaf", F.array_join("turns.piece", "").alias("formatted"), learned.alias("loss"))
+    return grouped.select("tree.tree", "leaf", F.array_join("turns.piece", "").alias("formatted"), learned.alias("loss"))
 
 
 def read_turns(formatted: Column) -> Column:

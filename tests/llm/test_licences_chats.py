@@ -77,6 +77,13 @@ def test_any_text_survives_formatting(spark):
     assert all(row.formatted[: s.start].endswith("assistant<|text|>") and row.formatted[s.end :].startswith("<|end|>") for s in row.loss)
 
 
+def test_messages_without_a_tree_are_one_conversation(spark):
+    rows = [(t, k, k - 1 if k else None, 0.0, "user", f"{t} {k}") for t in (None, 1) for k in range(5)]  # made up
+    found = chats.format_conversations(spark.createDataFrame(rows, "tree long, node long, parent long, score double, role string, text string"))
+    got = {r.tree: [t.text for t in r.turns] for r in found.select("tree", chats.read_turns(found.formatted).alias("turns")).collect()}
+    assert got == {t: [f"{t} {k}" for k in range(5)] for t in (None, 1)}
+
+
 def test_conversation_digests(spark, odd):
     turns = {-7: [("user", queries.QUOTED_MARKERS), ("assistant", queries.QUOTED_MARKERS)]}
     for conv, role, text in duck(odd).sql("SELECT conv_id, role, text FROM conversations ORDER BY conv_id, turn NULLS FIRST, role NULLS FIRST, text NULLS FIRST").fetchall():
