@@ -1,7 +1,8 @@
 """Secrets in texts: patterns propose candidates, a small character network judges each of them.
 
 Three exact patterns always count: assigned passwords and tokens, cloud access keys and long hex
-strings.  Every other long token with letters and digits is a candidate too; a convolutional
+strings.  Every other long token with letters and digits, or what these leave of one, is a
+candidate too; a convolutional
 network written in numpy reads its characters and those around it and decides.  The network
 learns from labelled findings when a scan starts, and its threshold is the highest that still
 finds ``recall`` of the labelled secrets held out from training.
@@ -29,6 +30,7 @@ KEYWORDS = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 LONGEST_WORD = 20  # tokens at least this long are candidates; both exact token patterns need as much
 _TOKEN = bytes(120 if chr(c) in string.ascii_letters + string.digits + "+/_=-" else 32 for c in range(256))
 _RUN = b"x" * LONGEST_WORD
+JOINING = "+/_=-"  # token characters that may join two secrets
 
 BEFORE, INSIDE, AFTER = 20, 44, 8  # characters of one view; long candidates get several views
 WIDTH = BEFORE + INSIDE + AFTER
@@ -167,6 +169,22 @@ def train(findings: list[tuple[str, int, int, bool]], recall: float = 0.98, pass
     return network
 
 
+def uncovered(text: str, runs: list[tuple[int, int]], covered: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """What the sorted spans leave of the runs, without the character that joins it to a span; long pieces only."""
+    pieces, k = [], 0
+    for start, end in runs:
+        while k < len(covered) and covered[k][1] <= start:
+            k += 1
+        at, later = start, k
+        while later < len(covered) and covered[later][0] < end:
+            first, last = covered[later]
+            pieces.append((at, first - (first > at and text[first - 1] in JOINING)))
+            at = max(at, last + (last < end and text[last] in JOINING))
+            later += 1
+        pieces.append((at, end))
+    return [(a, b) for a, b in pieces if b - a >= LONGEST_WORD]
+
+
 def find(text: str | None, network: SecretNetwork) -> list[tuple[str, int, int, float]]:
     """(kind, start, end, score) of every secret, by start and then kind."""
     if not text:
@@ -174,8 +192,7 @@ def find(text: str | None, network: SecretNetwork) -> list[tuple[str, int, int,
     runs = token_runs(text)
     spans = exact_spans(text, runs)
     covered = sorted(s[1:] for s in spans)
-    mixed = [(a, b) for a, b in runs if re.search("[0-9]", text[a:b]) and re.search("[A-Za-z]", text[a:b])]
-    others = [("token", a, b) for a, b in mixed if not any(s < b and a < e for s, e in covered)]
+    others = [("token", a, b) for a, b in uncovered(text, runs, covered) if re.search("[0-9]", text[a:b]) and re.search("[A-Za-z]", text[a:b])]
     if not (all_spans := spans + others):
         return []
     shown = [views(text, a, b) for _, a, b in all_spans]
