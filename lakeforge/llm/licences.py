@@ -4,7 +4,8 @@ Each pair of neighbouring words of a text is joined by hash to the places of the
 known notices.  Hits of one notice with the same offset (text place minus notice place) lie on
 one diagonal, and each is a vote.  Neighbouring diagonals are merged, as a word put in or left out
 moves the rest of a notice by one.  A merged span counts if it is about as long as the notice and
-holds enough of its pairs; short phrases must stand word for word.
+holds enough of its pairs.  In a longer one, where repeated phrases chain up, each diagonal is judged
+with its close neighbours alone.  Short phrases must stand word for word.
 
 Built from DataFrame functions alone.  Words are runs of ASCII letters and digits and of all
 characters beyond ASCII, lower-cased.  Null texts have no words; rows that repeat an id count as
@@ -77,12 +78,20 @@ def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     own = Window.partitionBy("id", "template").orderBy("diagonal")
     far = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(own) > NEIGHBOURS, F.lit(True))
     inexact = votes.where("NOT exact").withColumn("starts", far.cast("int")).withColumn("span", F.sum("starts").over(own))
+    close = F.bit_or("hit").over(own.rangeBetween(-NEIGHBOURS, NEIGHBOURS))
+    rank = F.struct(F.bit_count("close").alias("votes"), F.bit_count("hit").alias("own"), (-F.col("diagonal")).alias("first"))
+    inexact = inexact.withColumn("close", close).withColumn("rank", rank)
+    best = F.max("rank").over(own.rangeBetween(-NEIGHBOURS, NEIGHBOURS)) == F.col("rank")  # one diagonal stands for each notice
+    inexact = inexact.withColumn("best", best & (F.bit_count("close") / F.col("pairs") >= COVERED))
+    place = F.struct(F.col("diagonal").alias("start"), (F.bit_count("close") / F.col("pairs")).alias("score"))
     merged = inexact.groupBy("id", "template", "span").agg(
+        F.collect_list(F.when(F.col("best"), place)).alias("places"),
         F.min("diagonal").alias("start"), F.max("diagonal").alias("last"), F.bit_or("hit").alias("hit"), *(F.first(c).alias(c) for c in ("label", "pairs"))
     )
     score = F.bit_count("hit") / F.col("pairs")
-    verified = merged.where((score >= COVERED) & (F.col("last") - F.col("start") <= F.col("pairs")))
-    spans = verified.select("id", "label", F.lit(False).alias("exact"), F.greatest("start", F.lit(0)).alias("start"), score.alias("score"))
+    whole_span = F.when(score >= COVERED, F.array(F.struct("start", score.alias("score"))))
+    verified = merged.select("id", "label", F.when(F.col("last") - F.col("start") <= F.col("pairs"), whole_span).otherwise(F.col("places")).alias("places"))
+    spans = verified.select("id", "label", F.inline("places")).select("id", "label", F.lit(False).alias("exact"), F.greatest("start", F.lit(0)).alias("start"), "score")
     whole = votes.where("exact AND bit_count(hit) = pairs")
     return spans.union(whole.select("id", "label", "exact", F.col("diagonal").alias("start"), F.lit(1.0).alias("score")))
 

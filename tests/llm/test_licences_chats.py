@@ -38,6 +38,13 @@ def test_licences(spark):
     assert got[10].labels == "" and got[10].score == 0
 
 
+def test_notices_among_repeated_phrases(spark):
+    texts = ["Licensed under CC BY-NC, CC BY-SA, CC BY-ND", "cc by " * 9 + "licensed under cc by sa " + "cc by " * 9, "cc by " * 20]
+    found = licences.find_notices(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).where("NOT exact").collect()
+    assert {(r.id, r.label) for r in found if r.score == 1} == {(0, "cc-by-nc"), (0, "cc-by-sa"), (1, "cc-by-sa")}
+    assert {r.start for r in found if r.id == 1 and r.score == 1} == {18} and all(r.id < 2 for r in found)
+
+
 def test_best_paths(spark):
     rng = random.Random(2)
     rows, want = [], {}
