@@ -6,7 +6,8 @@ over the whole shard, repeats for the same seed, and needs no sort of the corpus
 
 A record's shard depends on its id and the number of shards alone.  Each shard draws a number for
 the id and the highest wins, so one more shard takes records from all others and moves none
-between them.  Records that repeat an id share its shard; null ids count as one id."""
+between them.  Records that repeat an id share its shard; null ids count as one id.  Records that
+are equal and many are numbered, so that they spread over the buckets of their shard."""
 
 from __future__ import annotations
 
@@ -20,6 +21,8 @@ from lakeforge.llm.shared import kept
 from lakeforge.session import fresh_dir
 
 BUCKET_BYTES = 32_000_000  # text in a bucket, on average
+ROW_BYTES = 16  # what a record takes besides its text, at least
+DEALT = 1000  # equal records that one row stands for until they are dealt out
 
 
 def shard_of(key: Column, shards: int) -> Column:
@@ -30,16 +33,33 @@ def shard_of(key: Column, shards: int) -> Column:
     return F.greatest(*draws)["shard"]
 
 
+def _numbered_copies(rows: DataFrame, many: DataFrame) -> DataFrame:
+    """``rows`` with ``copy``, which counts the equal ones among those whose key is in ``many``; 0 for all others.
+
+    Equal rows travel as one row and a count, and are dealt out again by many tasks."""
+    single = rows.join(F.broadcast(many), "key", "left_anti").select("id", "text", "shard", F.lit(0).cast("long").alias("copy"))
+    if many.isEmpty():
+        return single
+    counts = rows.join(F.broadcast(many), "key", "left_semi").groupBy("id", "text", "shard").agg(F.count("*").alias("n"))
+    parts = counts.withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(DEALT).cast("long")))).repartition("id", "first")
+    copies = F.sequence(F.col("first"), F.least(F.col("first") + DEALT, "n") - 1)
+    return single.union(parts.select("id", "text", "shard", F.explode(copies).alias("copy")))
+
+
 def write_shards(docs: DataFrame, path: str, shards: int, id_col: str = "doc_id", text_col: str = "text", seed: int = 0,
                  bucket_bytes: int = BUCKET_BYTES) -> None:
     """Write id and text of all rows to the new folder ``path``, one sub-folder for each shard.
 
     ``bucket`` and ``place`` order the records of a shard; ``read_shards`` turns them into slots."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    total = rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    buckets = int(total // (shards * bucket_bytes)) + 1
-    bucket = F.pmod(F.xxhash64(F.lit(seed), "id", F.crc32("text")), F.lit(buckets)).cast("int")
-    scattered = rows.select("id", "text", shard_of(F.col("id"), shards).alias("shard"), bucket.alias("bucket"))
+    rows = rows.select("id", "text", shard_of(F.col("id"), shards).alias("shard"), F.xxhash64("id", "text").alias("key"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
+    sizes = kept(rows.groupBy("shard", "key").agg(F.count("*").alias("n"), F.sum(size).alias("bytes")), "record-sizes")
+    total = {r.shard: r.bytes for r in sizes.groupBy("shard").agg(F.sum("bytes").alias("bytes")).collect()}
+    buckets = F.get(F.array(*(F.lit(total.get(k, 0) // bucket_bytes + 1) for k in range(shards))), F.col("shard"))
+    numbered = _numbered_copies(rows, sizes.where((F.col("n") > 1) & (F.col("bytes") > bucket_bytes // 8)).select("key"))
+    bucket = F.pmod(F.xxhash64(F.lit(seed), "id", F.crc32("text"), "copy"), buckets).cast("int")
+    scattered = numbered.select("id", "text", "shard", bucket.alias("bucket"))
 
     def shuffle(part: pa.Table) -> pa.Table:
         shard, number = part["shard"][0].as_py(), part["bucket"][0].as_py()

@@ -37,6 +37,14 @@ def test_shards_hold_every_record_once_in_a_fixed_order(spark):
     assert read(docs.where("false")) == []
 
 
+def test_equal_records_spread_over_buckets(spark, folder):
+    rows = [(7, "same text")] * 5000 + [(None, None)] * 3000 + [(i, f"text {i}") for i in range(2000)]
+    shards.write_shards(spark.createDataFrame(rows, "doc_id long, text string"), f"{folder}/s", 3, bucket_bytes=5000)
+    got = spark.read.parquet(f"{folder}/s").select("id", "text", "shard", "bucket").collect()
+    assert collections.Counter((r.id, r.text) for r in got) == collections.Counter(rows)
+    assert max(collections.Counter((r.shard, r.bucket) for r in got).values()) < 600
+
+
 def test_one_more_shard_only_takes(spark):
     df = spark.range(5000).select(shards.shard_of(F.col("id"), 8).alias("a"), shards.shard_of(F.col("id"), 9).alias("b"))
     rows = df.collect()
