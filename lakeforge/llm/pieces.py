@@ -7,14 +7,16 @@ array of symbols; a round finds each word's best pair, joins its leftmost place
 at once and closes the gaps; words without a pair left drop out.  Ids equal those of the
 sentencepiece library without begin, end or sampling.
 
-Nulls encode like empty text: no ids, and decode to empty text."""
+All memory is bounded by bytes, not by words: how much is merged at once, and how many words are
+remembered.  Nulls encode like empty text: no ids, and decode to empty text.  Rows that repeat are
+encoded like any other, and an empty table gives an empty result."""
 
 from __future__ import annotations
 
 import codecs
 import heapq
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +28,10 @@ from sentencepiece import SentencePieceProcessor
 SPACE = "▁"  # how pieces write a space
 NONE = np.iinfo(np.int32).max
 LONG_WORD = 400  # symbols; longer words go through a heap, as a round for each join would be quadratic
-KEPT_WORDS = 400_000  # words whose ids a task remembers before it starts anew
-SLICE_BYTES = 1_000_000  # text worked on at once
-ROUND_WORDS = 20_000  # words merged at once; their arrays stay small
+KEPT_BYTES = 32_000_000  # about what a task's remembered words may take before it starts anew
+WORD_BYTES = 250  # what a remembered word takes besides its characters and ids
+SLICE_BYTES = 500_000  # text worked on at once
+ROUND_SYMBOLS = 100_000  # symbols merged at once; their arrays stay small
 
 
 class PieceTable:
@@ -175,18 +178,41 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
+        self.size = 0
         self.index: dict[str, int] = {}
         self.starts, self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
 
-    def learn(self, words: list[str]) -> None:
-        short = [w for w in words if len(w) <= LONG_WORD]
-        symbols, lengths = self.table.merge_rounds(short) if short else (np.zeros(0, np.int64), np.zeros(0, np.int64))
-        long = [w for w in words if len(w) > LONG_WORD]
-        parts = [self.table.merge_long(w) for w in long]
-        ids, lengths = self.table.to_ids(np.concatenate([symbols, *parts]), np.append(lengths, [len(p) for p in parts]).astype(np.int64))
-        self.index.update(zip(short + long, range(len(self.lengths), len(self.lengths) + len(words))))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.lengths, self.ids = np.concatenate([self.lengths, lengths]), np.concatenate([self.ids, ids])
+    def learn(self, words: Iterable[str]) -> None:
+        """Remember the ids of new words, a bounded number of symbols at a time.
+
+        Words of about one length are merged together, as they need about as many rounds."""
+        words = sorted(words, key=len)
+        starts, lengths, ids, at = [self.starts], [self.lengths], [self.ids], len(self.ids)
+        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+        cuts = np.flatnonzero(np.diff(ends // ROUND_SYMBOLS, prepend=0, append=-1)).tolist()
+        for first, last in zip([0, *cuts], cuts):
+            if first == last:
+                continue
+            found, sizes = self.merged(words[first:last])
+            starts.append(at + np.cumsum(sizes) - sizes)
+            lengths.append(sizes)
+            ids.append(found)
+            at += len(found)
+        self.index.update(zip(words, range(len(self.lengths), len(self.lengths) + len(words))))
+        self.starts, self.lengths, self.ids = map(np.concatenate, (starts, lengths, ids))
+        self.size += WORD_BYTES * len(words) + 4 * (int(ends[-1]) if words else 0)
+
+    def merged(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the words, flat, and how many each has; words of more than ``LONG_WORD`` symbols one by one."""
+        parts, at = [], 0
+        for i in [*(i for i, w in enumerate(words) if len(w) > LONG_WORD), len(words)]:
+            if i > at:
+                parts.append(self.table.to_ids(*self.table.merge_rounds(words[at:i])))
+            if i < len(words):
+                symbols = self.table.merge_long(words[i])
+                parts.append(self.table.to_ids(symbols, np.array([len(symbols)])))
+            at = i + 1
+        return tuple(map(np.concatenate, zip(*parts)))
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, flat, and how many each text has."""
@@ -195,11 +221,9 @@ class Encoder:
             found = self.WORDS.findall(" " + text.replace(SPACE, " ")) if text else []
             words += found
             counts.append(len(found))
-        if len(self.index) > KEPT_WORDS:
+        if self.size > KEPT_BYTES:
             self.forget()
-        new = list(set(words).difference(self.index))
-        for i in range(0, len(new), ROUND_WORDS):
-            self.learn(new[i : i + ROUND_WORDS])
+        self.learn(set(words).difference(self.index))
         which = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
         lengths = self.lengths[which]
         ends = np.cumsum(lengths)
@@ -247,10 +271,9 @@ def encode(spark: SparkSession, table: PieceTable, text: Column) -> Column:
     def run(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value)
         for part in parts:
-            done = [encoder.encode(x.to_pylist()) for x in _slices(part)]
-            ids = np.concatenate([np.zeros(0, np.int32), *(x[0] for x in done)])
-            lengths = np.concatenate([np.zeros(0, np.int64), *(x[1] for x in done)])
-            yield pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), pa.array(ids, pa.int32()))
+            for piece in _slices(part):
+                ids, lengths = encoder.encode(piece.to_pylist())
+                yield pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), pa.array(ids, pa.int32()))
 
     return run.asNondeterministic()(text)  # else the optimizer may encode again wherever the ids are used
 
