@@ -3,7 +3,8 @@
 The automaton accepts every run of words of the items.  Streaming a document's words through it
 keeps the length of the longest run that ends at each word; where that reaches ``window`` words
 (or a whole item that is shorter), those words are a leak.  Items are taken in blocks of bounded
-size, each sent to all tasks, so any number of items fits; every block meets every document.
+size, each sent to all tasks, so any number of items fits; every block meets every document.  The
+documents are scanned where they lie and never shuffled; time is linear in their words.
 
 Null texts have no words.  Items without words never match; repeated items each count under
 their own id, and an item without an id counts as the empty id."""
@@ -15,10 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeforge.llm.shared import kept, numbered, spaced, words_of
+from lakeforge.llm.shared import kept, spaced, words_of
 
 BLOCK_WORDS = 200_000  # words of items in one automaton (some 100 MB in a task)
 GAP = " … "  # stands for removed words, so that what remains does not join to a new passage
@@ -51,6 +53,13 @@ class ItemAutomaton:
                 for symbol in symbols:
                     state = self.next[state][symbol]
                 self.whole.setdefault(state, []).append((len(symbols), k))
+        # The shortest run that still holds a window, and the next state where short items end, on
+        # the way from each state to the root; a walk needs no more of that way.
+        self.top, self.ending = [0] * len(self.link), [0] * len(self.link)
+        for state in sorted(range(1, len(self.link)), key=self.length.__getitem__):
+            up = self.link[state]
+            self.top[state] = self.top[up] if self.length[up] >= window else state
+            self.ending[state] = state if state in self.whole else self.ending[up]
         self.seen: dict[int, frozenset[int]] = {}
 
     def _add(self, length: int, following: dict[int, int], link: int, item: int) -> int:
@@ -94,12 +103,13 @@ class ItemAutomaton:
         edges = np.flatnonzero(np.diff(np.concatenate([[0], symbols >= 0, [0]])))
         ranges: list[tuple[int, int]] = []
         items: set[int] = set()
+        tops: set[int] = set()
         for start, end in zip(edges[::2].tolist(), edges[1::2].tolist()):
             if end - start >= self.shortest:  # shorter runs of known words hold no window
-                self._walk(symbols[start:end].tolist(), start, ranges, items)
-        return ranges, items
+                self._walk(symbols[start:end].tolist(), start, ranges, items, tops)
+        return ranges, items.union(*map(self.items_of, tops))
 
-    def _walk(self, symbols: list[int], offset: int, ranges: list[tuple[int, int]], items: set[int]) -> None:
+    def _walk(self, symbols: list[int], offset: int, ranges: list[tuple[int, int]], items: set[int], tops: set[int]) -> None:
         state = matched = 0
         following, link, length, whole = self.next, self.link, self.length, self.whole
         for end, symbol in enumerate(symbols, offset + 1):
@@ -111,18 +121,15 @@ class ItemAutomaton:
                 matched += 1
             longest = 0
             if matched >= self.window:
-                longest, at = matched, state
-                while length[link[at]] >= self.window:
-                    at = link[at]
-                items |= self.items_of(at)
-            if whole:
-                at = state
-                while at > 0:
-                    for size, item in whole.get(at, ()):
-                        if size <= matched:
-                            longest = max(longest, size)
-                            items.add(item)
-                    at = link[at]
+                longest = matched
+                tops.add(self.top[state])
+            at = self.ending[state]
+            while at:
+                for size, item in whole[at]:
+                    if size <= matched:
+                        longest = max(longest, size)
+                        items.add(item)
+                at = self.ending[link[at]]
             if longest:
                 start = end - longest
                 while ranges and ranges[-1][1] >= start:
@@ -144,45 +151,56 @@ def item_blocks(items: DataFrame, id_col: str, text_col: str, block_words: int)
     yield block
 
 
-# Words in the union of sorted ranges, where ranges of different blocks may overlap.
-_COVERED = """aggregate(ranges, named_struct('upto', 0, 'n', 0L),
-    (s, r) -> named_struct('upto', greatest(s.upto, r.end), 'n', s.n + greatest(0, r.end - greatest(s.upto, r.start))), s -> s.n)"""
+FOUND = "struct<n_words: long, n_hit: long, ranges: array<struct<start: int, end: int>>, items: array<string>>"
+_RANGES = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+_FOUND = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("ranges", _RANGES), ("items", pa.list_(pa.string()))])
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id",
+def united(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Ranges in order and apart; those that touch become one."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(ranges):
+        if out and start <= out[-1][1]:
+            out[-1] = out[-1][0], max(end, out[-1][1])
+        else:
+            out.append((start, end))
+    return out
+
+
+def _scan(shared: Broadcast[ItemAutomaton], text: Column, found: Column) -> Column:
+    """Leaks of one block of items, added to those ``found`` before."""
+
+    @F.arrow_udf(FOUND)
+    def run(texts: pa.Array, before: pa.Array) -> pa.Array:
+        automaton, out = shared.value, []
+        for text, found in zip(texts, before):
+            words, found = words_of(text.as_py()), found.as_py()
+            ranges, items = automaton.leaks(words)
+            names = {automaton.names[i] for i in items}
+            if found:
+                ranges = united(ranges + [(r["start"], r["end"]) for r in found["ranges"]])
+                names.update(found["items"])
+            hit = sum(end - start for start, end in ranges)
+            out.append({"n_words": len(words), "n_hit": hit, "ranges": [{"start": a, "end": b} for a, b in ranges], "items": sorted(names)})
+        return pa.array(out, _FOUND)
+
+    return run.asNondeterministic()(text, found)  # else the optimizer may scan again wherever the leaks are used
+
+
+def with_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", item_id_col: str = "item_id",
                item_text_col: str = "text", window: int = 10, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """One row per document id: id, n_words, n_hit, ranges (start and end word of each leak, by start), items.
+    """(doc, found): every row of ``docs`` and the leaks in its text.
 
-    Rows that repeat an id count as one document; their ranges are united."""
+    ``found`` holds n_words, n_hit, ranges (start and end word of each leak, by start) and items
+    (sorted ids).  Each row is judged by its own text, also where ids are null or repeat.  With more
+    than one block of items the rows are written after each block and read again for the next."""
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = texts.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, n_words long, ranges array<struct<start: int, end: int>>, items array<string>"
-    found = None
-    for block in item_blocks(items, item_id_col, item_text_col, block_words):
-        shared = spark.sparkContext.broadcast(ItemAutomaton(block, window))
-
-        def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            automaton = shared.value
-            for batch in batches:
-                rows = []
-                for text in batch["text"]:
-                    words = words_of(text.as_py())
-                    ranges, items = automaton.leaks(words)
-                    rows.append((len(words), [{"start": a, "end": b} for a, b in ranges], sorted({automaton.names[i] for i in items})))
-                n, ranges, names = zip(*rows) if rows else ((), (), ())
-                ranges = pa.array(ranges, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
-                yield pa.record_batch([batch["id"], pa.array(n, pa.int64()), ranges, pa.array(names, pa.list_(pa.string()))], ["id", "n_words", "ranges", "items"])
-
-        part = kept(texts.mapInArrow(scan, schema), "leaks")
-        shared.unpersist()
-        found = part if found is None else found.union(part)
-    merged = found.groupBy("id").agg(
-        F.max("n_words").alias("n_words"),
-        F.array_sort(F.flatten(F.collect_list("ranges"))).alias("ranges"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-    )
-    return merged.select("id", "n_words", F.expr(_COVERED).alias("n_hit"), "ranges", "items")
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.lit(None).cast(FOUND).alias("found"))
+    for number, block in enumerate(item_blocks(items, item_id_col, item_text_col, block_words)):
+        rows = kept(rows, "leaks") if number else rows
+        found = _scan(spark.sparkContext.broadcast(ItemAutomaton(block, window)), F.col("doc")[text_col], F.col("found"))
+        rows = rows.select("doc", found.alias("found"))
+    return rows
 
 
 _WORD = re.compile(rb"[^ ]+")
@@ -200,21 +218,16 @@ def without_ranges(text: str, ranges: list[tuple[int, int]]) -> str:
     return b"".join([*parts, raw[at:]]).decode()
 
 
-def remove_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", window: int = 10,
-                 most_covered: float = 0.5, **columns) -> DataFrame:
+def remove_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", most_covered: float = 0.5, **columns) -> DataFrame:
     """``docs`` with leaked passages cut out of the texts; documents that are leaked in more than
-    ``most_covered`` of their words go.  Other documents stay exactly as they are.  Each row is
-    judged by its own text, also where ids are null or repeat."""
-    rows = numbered(docs, "numbered-documents")
-    texts = rows.select("row", F.col("doc")[text_col].alias("text"))
-    found = find_leaks(texts, items, "row", "text", window=window, **columns).where("n_hit > 0")
+    ``most_covered`` of their words go.  Other documents stay exactly as they are."""
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
         rows = zip(texts.to_pylist(), ranges.to_pylist())
         return pa.array([without_ranges(t, [(r["start"], r["end"]) for r in rs]) if t and rs else t for t, rs in rows], pa.string())
 
-    leak = found.select(F.struct("id", "n_words", "n_hit", "ranges").alias("leak"))
-    joined = rows.join(leak, F.col("row") == F.col("leak.id"), "left")
-    stay = joined.where(F.col("leak").isNull() | (F.col("leak.n_hit") <= most_covered * F.col("leak.n_words")))
-    return stay.select(F.col("doc").withField(text_col, cut(F.col("doc")[text_col], F.col("leak.ranges"))).alias("doc")).select("doc.*")
+    text, found = F.col("doc")[text_col], F.col("found")
+    stay = with_leaks(docs, items, text_col, **columns).where(found.n_hit <= most_covered * found.n_words)
+    cleaned = F.when(found.n_hit > 0, cut(text, found.ranges)).otherwise(text)
+    return stay.select(F.col("doc").withField(text_col, cleaned).alias("doc")).select("doc.*")

@@ -54,9 +54,9 @@ def document_tokens(spark: SparkSession, data_dir: str, model_file: str | None =
 
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in passages of benchmark items, and which items those are."""
-    found = contamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
-    return found.select(
-        F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+    found = contamination.with_leaks(read_table(spark, data_dir, "documents").select("doc_id", "text"), read_table(spark, data_dir, "benchmark"))
+    return found.select("doc.doc_id", "found.*").select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         sha256(F.array_join("items", ",")).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
 

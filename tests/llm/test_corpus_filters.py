@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import time
 
 import pytest
 import xxhash
@@ -123,9 +124,18 @@ def test_leaks(spark, block_words):
     texts = [make(n) for n in (0, 1, 3, 8, 30, 200, 400)] + [None, items[0][1], "x " + items[0][1].upper() + " y", "zz é", "zz\nÉ"]
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
     bench = spark.createDataFrame(items, "item_id string, text string")
-    got = contamination.find_leaks(docs, bench, window=4, block_words=block_words).collect()
-    assert {r.id: (r.n_words, r.n_hit, {*r["items"]}) for r in got} == {i: slow_leaks(t, items, 4) for i, t in enumerate(texts)}
-    assert contamination.find_leaks(docs, bench.where("false")).where("n_hit > 0").count() == 0
+    got = contamination.with_leaks(docs, bench, window=4, block_words=block_words).select("doc.doc_id", "found.*").collect()
+    assert {r.doc_id: (r.n_words, r.n_hit, {*r["items"]}) for r in got} == {i: slow_leaks(t, items, 4) for i, t in enumerate(texts)}
+    assert len(got) == len(texts)
+    assert contamination.with_leaks(docs, bench.where("false")).where("found.n_hit > 0").count() == 0
+    assert contamination.with_leaks(docs.where("false"), bench).count() == 0
+
+
+def test_leaks_in_one_repeated_word_take_linear_time():
+    automaton = contamination.ItemAutomaton([("1", [b"a"] * 100_000), ("2", [b"a"] * 3)], 10)
+    started = time.process_time()
+    assert automaton.leaks([b"a"] * 100_000) == ([(0, 100_000)], {0, 1})
+    assert time.process_time() - started < 5
 
 
 def test_removed_leaks(spark):
@@ -142,4 +152,4 @@ def test_removed_leaks(spark):
     assert got.keys() == {0, 1, 3, 4}
     assert got[0] == filler and got[3] is None
     assert got[1] == f"{filler}. {contamination.GAP}! {filler}"
-    assert contamination.find_leaks(out, bench).where("n_hit > 0").count() == 0
+    assert contamination.with_leaks(out, bench).where("found.n_hit > 0").count() == 0
