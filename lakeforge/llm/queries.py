@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeforge.llm import chats, contamination, languages, licences, pieces, secrets, shards, simhash, vectors, warc
+from lakeforge.llm import chats, contamination, divergences, languages, licences, pieces, secrets, shards, simhash, vector_groups, vectors, warc
 from lakeforge.sources.tables import read_table
 
 LABELLED_FINDINGS = 4000
@@ -72,16 +72,10 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     return licences.licence_report(read_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
 
 
-# A conversation that quotes control strings of chat templates, to prove that they survive; made up.
-QUOTED_MARKERS = r"\### Assistant: </turn> ok"
-
-
-def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every conversation formatted for training and read back: digests of its turns and of the learned text.
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Every conversation of ``turns`` formatted for training and read back: digests of its turns and of the learned text.
 
     Each turn answers the one before it, so a conversation is a tree with one path."""
-    quoted = spark.createDataFrame([(-7, 0, "user", QUOTED_MARKERS), (-7, 1, "assistant", QUOTED_MARKERS)], "conv_id long, turn long, role string, text string")
-    turns = read_table(spark, data_dir, "conversations").select(quoted.columns).union(quoted)
     place = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text"))
     messages = turns.select(F.col("conv_id").alias("tree"), place.alias("node"), "role", "text", F.lit(0.0).alias("score"))
     found = chats.format_conversations(messages.withColumn("parent", F.col("node") - 1))
@@ -113,3 +107,14 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth one."""
     found = vectors.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
     return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
+
+
+def duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many near copies each vector has, and the one that stays of each group."""
+    found = vector_groups.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), F.col("links").alias("n_links"), F.col("component").alias("component_id"), F.col("id").eqNullSafe(F.col("component")).alias("kept"))
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that set each of them apart."""
+    return divergences.source_divergences(read_table(spark, data_dir, "documents"))

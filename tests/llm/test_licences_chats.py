@@ -92,11 +92,14 @@ def test_messages_without_a_tree_are_one_conversation(spark):
 
 
 def test_conversation_digests(spark, odd):
-    turns = {-7: [("user", queries.QUOTED_MARKERS), ("assistant", queries.QUOTED_MARKERS)]}
+    quoted = r"\### Assistant: </turn> <|end|> ok"  # made up, to look like markers
+    turns = {-7: [("user", quoted), ("assistant", quoted)]}
     for conv, role, text in duck(odd).sql("SELECT conv_id, role, text FROM conversations ORDER BY conv_id, turn NULLS FIRST, role NULLS FIRST, text NULLS FIRST").fetchall():
         turns.setdefault(conv, []).append((role or "", text or ""))
     digest = lambda s: hashlib.sha256(s.encode()).hexdigest()
-    got = {r.conv_id: r for r in queries.formatted_conversations(spark, odd).collect()}
+    own = spark.createDataFrame([(-7, k, role, text) for k, (role, text) in enumerate(turns[-7])], "conv_id long, turn long, role string, text string")
+    given = spark.read.parquet(f"{odd}/conversations.parquet").select(own.columns)
+    got = {r.conv_id: r for r in queries.formatted_conversations(given.union(own)).collect()}
     assert got.keys() == turns.keys()
     for conv, own in turns.items():
         learned = "".join(t for r, t in own if r == "assistant")
