@@ -8,8 +8,11 @@ switched (a view re-pointed) only after the write has succeeded and been checked
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.functions import times
@@ -99,6 +102,71 @@ def cluster(df: DataFrame, columns: list[str], partitions: int) -> DataFrame:
     return df.repartitionByRange(partitions, *columns).sortWithinPartitions(*columns)
 
 
+SPLITTER_SAMPLE = 20_000  # values that the ranges of each column are learned from
+RANGE_BITS = 5  # 2**5 ranges for each column
+
+
+def range_number(df: DataFrame, column: str) -> Column:
+    """Which of ``2**RANGE_BITS`` ranges of about equally many rows a value lies in (0 for null)."""
+    rows = df.select(column).where(F.col(column).isNotNull())
+    share = min(1.0, SPLITTER_SAMPLE / max(1, rows.count()))
+    values = sorted(r[0] for r in rows.sample(share, seed=1).limit(2 * SPLITTER_SAMPLE).collect())
+    count = 2**RANGE_BITS
+    splitters = sorted({values[i * len(values) // count] for i in range(1, count)}) if values else []
+    return sum((F.coalesce(F.col(column) >= F.lit(s), F.lit(False)).cast("int") for s in splitters), F.lit(0))
+
+
+def cluster_all_ways(df: DataFrame, columns: list[str], partitions: int) -> DataFrame:
+    """Order rows along a space-filling curve over several columns, so that a filter on any one of
+    them alone skips most files.
+
+    The bits of the columns' range numbers are interleaved.  Rows with one number are ordered by the
+    columns themselves, so that a value with very many rows spreads over several files."""
+    ranges = [range_number(df, c) for c in columns]
+    bits = [F.shiftleft(F.shiftright(r, bit).bitwiseAND(F.lit(1)), bit * len(columns) + k) for bit in range(RANGE_BITS) for k, r in enumerate(ranges)]
+    place = bits[0]
+    for bit in bits[1:]:
+        place = place.bitwiseOR(bit)
+    return df.withColumn("__place", place).repartitionByRange(partitions, "__place", *columns).sortWithinPartitions("__place", *columns).drop("__place")
+
+
+def read_share(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    """(column_name, files, rows, read_share): the share of files that a lookup of one value must read,
+    judged by each file's lowest and highest value and averaged over all rows.
+
+    Only the ranges of the files reach the driver; rows are counted between the ends of those ranges."""
+    table = spark.read.parquet(folder)
+    ranges = table.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.min(column).alias("low"), F.max(column).alias("high"), F.count("*").alias("n")).collect()
+    ends = sorted({x for r in ranges for x in (r.low, r.high) if x is not None})
+    shared = spark.sparkContext.broadcast(ends)
+
+    @F.arrow_udf("long")
+    def cell_of(values: pa.Array) -> pa.Array:
+        """Odd numbers for the ends themselves, even ones for what lies between them."""
+        ends, out = shared.value, []
+        for value in values.to_pylist():
+            at = bisect_left(ends, value)
+            out.append(2 * at + (at < len(ends) and ends[at] == value))
+        return pa.array(out, pa.int64())
+
+    values = table.where(F.col(column).isNotNull()).groupBy(column).count()
+    counts = {r.cell: r.n for r in values.groupBy(cell_of(F.col(column)).alias("cell")).agg(F.sum("count").alias("n")).collect()}
+    before = [0, *accumulate(counts.get(cell, 0) for cell in range(2 * len(ends) + 1))]
+    place = {end: 2 * i + 1 for i, end in enumerate(ends)}
+    rows = sum(r.n for r in ranges)
+    read = sum(before[place[r.high] + 1] - before[place[r.low]] for r in ranges if r.low is not None)
+    share = read / (rows * len(ranges)) if rows else 0.0
+    return spark.createDataFrame([(column, len(ranges), rows, share)], "column_name string, files long, rows long, read_share double")
+
+
+def cluster_events_two_ways(spark: SparkSession, data_dir: str, folder: str | None = None, target_bytes: int = 128 * MIB) -> DataFrame:
+    """The clickstream rewritten so that lookups by user and by time both skip most files; what each must read."""
+    out, columns = folder or fresh_dir(spark, "events-clustered"), ["user_id", "event_timestamp"]
+    _, n_bytes = dataset_size(spark, table_path(data_dir, "web_events"))
+    cluster_all_ways(events(spark, data_dir), columns, max(16, math.ceil(n_bytes / target_bytes))).write.mode("errorifexists").parquet(out)
+    return read_share(spark, out, columns[0]).union(read_share(spark, out, columns[1]))
+
+
 def cluster_events_by_user(
     spark: SparkSession, data_dir: str, folder: str | None = None, target_bytes: int = 128 * MIB
 ) -> DataFrame:

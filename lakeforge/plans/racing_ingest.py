@@ -52,6 +52,18 @@ def latest_batch_date(spark: SparkSession, data_dir: str) -> dt.date:
     return read_feed(spark, data_dir, "results").agg(F.max("file_date")).first()[0]
 
 
+def batches(feed: DataFrame, after: dt.date | None = None, up_to: dt.date | None = None) -> DataFrame:
+    """The feed's rows in batches later than ``after`` and no later than ``up_to`` (None: no bound)."""
+    if after is not None:
+        feed = feed.filter(F.col("file_date") > F.lit(after))
+    return feed if up_to is None else feed.filter(F.col("file_date") <= F.lit(up_to))
+
+
+def late_batches(feed: DataFrame, share: float = 0.9) -> dt.date | None:
+    """The batch date by which about ``share`` of the feed's rows had arrived; what is later gets merged in."""
+    return feed.agg(F.date_from_unix_date(F.percentile_approx(F.unix_date("file_date"), share))).first()[0]
+
+
 @dataclass(frozen=True)
 class Layer:
     """Folders of the processed and presentation tables."""
@@ -170,14 +182,12 @@ def shape_fact(raw: DataFrame, name: str, data_source: str) -> DataFrame:
 
 def load_fact(
     spark: SparkSession, data_dir: str, name: str, layer: Layer, data_source: str,
-    file_date: dt.date | None = None, up_to: dt.date | None = None, fmt: str = "parquet",
+    file_date: dt.date | None = None, up_to: dt.date | None = None, fmt: str = "parquet", after: dt.date | None = None,
 ) -> DataFrame:
-    """Incremental load of one batch (``file_date``), of all batches up to ``up_to``, or of all there are."""
-    raw = read_feed(spark, data_dir, name, fmt)
+    """Incremental load of one batch (``file_date``), or of those after ``after`` and up to ``up_to``."""
+    raw = batches(read_feed(spark, data_dir, name, fmt), after, up_to)
     if file_date is not None:
         raw = raw.filter(F.col("file_date") == F.lit(file_date))
-    elif up_to is not None:
-        raw = raw.filter(F.col("file_date") <= F.lit(up_to))
     shaped = shape_fact(raw, name, data_source)
     keys = FACT_SPECS[name]["keys"]
     newest = latest_per_key(shaped, keys, ["file_date", "ingestion_date"])
@@ -188,10 +198,12 @@ def load_fact(
 def _fact_query(name: str):
     def run(spark: SparkSession, data_dir: str, data_source: str = DEFAULT_SOURCE):
         layer = Layer(fresh_dir(spark, "racing"))
-        return load_fact(spark, data_dir, name, layer, data_source)
+        cut = late_batches(read_feed(spark, data_dir, name))
+        load_fact(spark, data_dir, name, layer, data_source, up_to=cut)
+        return load_fact(spark, data_dir, name, layer, data_source, after=cut)
 
     run.__name__ = f"ingest_{name}"
-    run.__doc__ = f"Catch-up load of every {name} batch into a new processed layer; returns the table."
+    run.__doc__ = f"The earlier {name} batches loaded into a new processed layer and the late ones upserted; returns the table."
     return run
 
 
@@ -255,15 +267,11 @@ def wide_rows(layer: Layer, spark: SparkSession, results: DataFrame) -> DataFram
 
 
 def refresh_race_results(
-    spark: SparkSession, layer: Layer, file_date: dt.date | None = None, up_to: dt.date | None = None
+    spark: SparkSession, layer: Layer, up_to: dt.date | None = None, after: dt.date | None = None
 ) -> DataFrame:
-    """Upsert one batch (or every batch up to a date) of processed results into the
-    presentation race results, keyed by race and driver, partitioned by race."""
-    results = spark.read.parquet(layer.table("results"))
-    if file_date is not None:
-        results = results.filter(F.col("file_date") == F.lit(file_date))
-    elif up_to is not None:
-        results = results.filter(F.col("file_date") <= F.lit(up_to))
+    """Upsert the processed results of some batches into the presentation race results, keyed by
+    race and driver, partitioned by race."""
+    results = batches(spark.read.parquet(layer.table("results")), after, up_to)
     rows = latest_per_key(wide_rows(layer, spark, results), WIDE_KEYS, ["file_date", "created_date"])
     store.upsert_partitioned(spark, rows, layer.table("race_results"), WIDE_KEYS, ["race_id"], newest_by="file_date")
     return store.read_as(spark, layer.table("race_results"), rows)
@@ -272,41 +280,49 @@ def refresh_race_results(
 def race_results_wide(spark: SparkSession, data_dir: str, data_source: str = DEFAULT_SOURCE) -> DataFrame:
     """Presentation race results over a freshly loaded processed layer."""
     layer = Layer(fresh_dir(spark, "racing"))
-    last = latest_batch_date(spark, data_dir)
+    last, cut = latest_batch_date(spark, data_dir), late_batches(read_feed(spark, data_dir, "results"))
     run_together(
         [lambda n=name: load_dimension(spark, data_dir, n, layer, data_source, last) for name in DIMENSIONS]
         + [lambda: load_fact(spark, data_dir, "results", layer, data_source, up_to=last)]
     )
-    return refresh_race_results(spark, layer, up_to=last)
+    refresh_race_results(spark, layer, up_to=cut)
+    return refresh_race_results(spark, layer, after=cut)
 
 
 CALCULATED_COLUMNS = [
     "race_year", "team_name", "driver_id", "driver_name", "race_id", "position", "points", "calculated_points",
 ]
 CALCULATED_KEYS = ["driver_id", "race_id"]
+SCORES = ["position", "points", "calculated_points"]
 
 
 def merge_calculated(spark: SparkSession, scored: DataFrame, path: str) -> DataFrame:
-    """Merge scored results into the audited table: update matches (stamping updated_date),
-    insert new rows (stamping created_date).  The table is created on first use and is
-    partitioned by season; a batch rewrites only the seasons it touches."""
-    src = latest_per_key(scored.select(*CALCULATED_COLUMNS, "file_date"), CALCULATED_KEYS, "file_date").drop("file_date")
+    """Merge scored results of one or more batches into the audited table.
+
+    A new pair of driver and race is inserted with created_date; one that is known, or comes in
+    several of the batches, takes position and points of the newest and gets an updated_date.  Names
+    and season stay as first written.  The table is created on first use and is partitioned by
+    season; a batch rewrites only the seasons it touches."""
+    row = F.struct("file_date", *[c for c in CALCULATED_COLUMNS if c not in CALCULATED_KEYS])
+    both = scored.groupBy(*CALCULATED_KEYS).agg(F.min(row).alias("first"), F.max(row).alias("last"))
+    value = lambda c: F.col(c) if c in CALCULATED_KEYS else F.col("last" if c in SCORES else "first")[c].alias(c)
+    now = F.current_timestamp()
+    changed = F.when(F.col("last.file_date") > F.col("first.file_date"), now)
+    src = both.select(*map(value, CALCULATED_COLUMNS), now.alias("created_date"), changed.alias("updated_date"))
     if store.read_path(spark, path) is None:
-        first = src.withColumns({"created_date": F.current_timestamp(), "updated_date": F.lit(None).cast("timestamp")})
-        store.overwrite(first, path, ["race_year"])
-        return store.read_as(spark, path, first)
-    clauses = [
-        WhenMatched("update", None, {**{c: f"s.{c}" for c in CALCULATED_COLUMNS}, "updated_date": "current_timestamp()"}),
-        WhenNotMatched(None, {**{c: f"s.{c}" for c in CALCULATED_COLUMNS}, "created_date": "current_timestamp()"}),
-    ]
+        store.overwrite(src, path, ["race_year"])
+        return store.read_as(spark, path, src)
+    clauses = [WhenMatched("update", None, {**{c: f"s.{c}" for c in SCORES}, "updated_date": "s.created_date"}), WhenNotMatched()]
     table = store.merge_partitioned(spark, src, path, CALCULATED_KEYS, clauses, ["race_year"])
-    return table.select(*CALCULATED_COLUMNS, "created_date", "updated_date")
+    return table.select(*src.columns)
 
 
 def calculated_race_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Era-neutral scores merged into a new audited table in one catch-up merge."""
-    path = fresh_dir(spark, "calculated")
-    return merge_calculated(spark, racing_reports.calculated_results(spark, data_dir), path)
+    """Era-neutral scores: the earlier batches create an audited table, the late ones are merged into it."""
+    path, results = fresh_dir(spark, "calculated"), read_feed(spark, data_dir, "results")
+    cut = late_batches(results)
+    merge_calculated(spark, racing_reports.scored_results(spark, data_dir, batches(results, up_to=cut)), path)
+    return merge_calculated(spark, racing_reports.scored_results(spark, data_dir, batches(results, after=cut)), path)
 
 
 def refresh_standings(spark: SparkSession, data_dir: str, file_date: dt.date, path: str) -> DataFrame:
@@ -352,8 +368,12 @@ def accumulate_points(spark: SparkSession, batch: DataFrame, races: DataFrame, p
 
 
 def season_points_accumulate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season points of the earlier batches stored, and those of the late ones added to them."""
     races = read_feed(spark, data_dir, "races").select("raceId", F.col("year").alias("race_year"))
-    return accumulate_points(spark, read_feed(spark, data_dir, "results"), races, fresh_dir(spark, "points"))
+    path, results = fresh_dir(spark, "points"), read_feed(spark, data_dir, "results")
+    cut = late_batches(results)
+    accumulate_points(spark, batches(results, up_to=cut), races, path)
+    return accumulate_points(spark, batches(results, after=cut), races, path)
 
 
 def latest_batch_per_race(results: DataFrame) -> DataFrame:
@@ -371,7 +391,10 @@ def overwrite_race_partitions(spark: SparkSession, batch: DataFrame, path: str)
 
 def results_partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Results reloaded race by race: each race holds the rows of the newest batch with it."""
-    return overwrite_race_partitions(spark, read_feed(spark, data_dir, "results"), fresh_dir(spark, "results-by-race"))
+    path, results = fresh_dir(spark, "results-by-race"), read_feed(spark, data_dir, "results")
+    cut = late_batches(results)
+    overwrite_race_partitions(spark, batches(results, up_to=cut), path)
+    return overwrite_race_partitions(spark, batches(results, after=cut), path)
 
 
 RESULTS_PARTITION_OVERWRITE_SQL = """

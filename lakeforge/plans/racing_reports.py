@@ -109,7 +109,12 @@ FROM s JOIN drivers d ON s.driver_id = d.driverId
 
 def constructor_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season standings per team over current results with a known race and team."""
-    res = _current(spark, data_dir, ["raceId", "constructorId", "points", "position"]).select(
+    return constructor_standings_from(spark, data_dir, read_table(spark, data_dir, "results"))
+
+
+def constructor_standings_from(spark: SparkSession, data_dir: str, results: DataFrame) -> DataFrame:
+    """Team standings over the current version of the given results rows."""
+    res = current_results(results, ["raceId", "constructorId", "points", "position"]).select(
         F.col("raceId").alias("race_id"), F.col("constructorId").alias("constructor_id"), "points", "position"
     )
     teams = read_table(spark, data_dir, "constructors").select(
@@ -347,7 +352,7 @@ GROUP BY race_year, constructor_id
 def race_fastest_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fastest lap of each race and every driver who set it, at the lowest lap they did."""
     # Each driver's best first (repeated laps do no harm), then the race's best among those few rows.
-    own = read_table(spark, data_dir, "lap_times").groupBy("raceId", "driverId").agg(F.min(F.struct("milliseconds", "lap", "time")).alias("best"))
+    own = read_table(spark, data_dir, "lap_times").where("milliseconds IS NOT NULL").groupBy("raceId", "driverId").agg(F.min(F.struct("milliseconds", "lap", "time")).alias("best"))
     least = F.min("best.milliseconds").over(Window.partitionBy("raceId"))
     per_driver = own.withColumn("least", least).where("best.milliseconds = least").select("raceId", "driverId", "best.*")
     races = read_table(spark, data_dir, "races").select("raceId", F.col("year").alias("race_year"))
@@ -628,12 +633,14 @@ def grid_finish_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     races = read_table(spark, data_dir, "races").select("raceId", F.col("year").alias("race_year"))
     pts = F.col("points").cast("double")
+    # The correlation takes only rows that have both values, in all its parts.
+    grid, order = F.when(F.col("positionOrder").isNotNull(), F.col("grid")), F.when(F.col("grid").isNotNull(), F.col("positionOrder"))
     return (
         res.join(races, "raceId")
         .groupBy("race_year")
         .agg(
             # corr() raises where one side never varies; this is NULL there.
-            F.try_divide(F.covar_pop("grid", "positionOrder"), F.stddev_pop("grid") * F.stddev_pop("positionOrder")).alias("grid_finish_corr"),
+            F.try_divide(F.covar_pop(grid, order), F.stddev_pop(grid) * F.stddev_pop(order)).alias("grid_finish_corr"),
             F.stddev_samp(pts).alias("points_std"),
             F.var_pop(pts).alias("points_var_pop"),
             F.sum_distinct(pts).alias("distinct_point_values"),
