@@ -151,8 +151,9 @@ def customer_counts_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _seq_bounds(clean: DataFrame) -> tuple[int, int]:
+    """The first and last sequence of the feed; 0 for an empty one."""
     row = typed_changes(clean).agg(F.min("timestamp"), F.max("timestamp")).first()
-    return row[0], row[1]
+    return row[0] or 0, row[1] or 0
 
 
 def default_moment(clean: DataFrame) -> int:

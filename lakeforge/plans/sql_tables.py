@@ -21,6 +21,14 @@ from lakeforge.sources import store
 from lakeforge.sources.tables import read_table
 
 
+def kind_of(spark: SparkSession, name: str) -> str:
+    """Whether the catalog holds a table or a view under ``name``, and of which sort."""
+    found = spark.catalog.getTable(name)
+    if found.tableType == "TEMPORARY":
+        return "view:global" if found.namespace == ["global_temp"] else "view:temporary"
+    return "view:stored" if found.tableType == "VIEW" else f"table:{found.tableType.lower()}"
+
+
 def results_sql_tables(spark: SparkSession, data_dir: str, database: str = "racing_sql") -> DataFrame:
     """Build the current results with SQL table statements; one row per object made:
     name, kind and rows through the catalog."""
@@ -43,7 +51,7 @@ def results_sql_tables(spark: SparkSession, data_dir: str, database: str = "raci
     spark.sql(
         f"INSERT OVERWRITE TABLE {db}.results PARTITION (raceId) "
         f"SELECT * FROM current_{tag} WHERE raceId IN "
-        f"(SELECT raceId FROM results_{tag} WHERE file_date > DATE '{cut}')"
+        f"(SELECT raceId FROM results_{tag} WHERE file_date > :cut)", args={"cut": cut}
     )
     spark.sql(f"REFRESH TABLE {db}.results")
     spark.sql(f"INSERT INTO {db}.load_log SELECT 'overwritten', count(*) FROM {db}.results")
@@ -52,16 +60,9 @@ def results_sql_tables(spark: SparkSession, data_dir: str, database: str = "raci
     spark.sql(f"CREATE OR REPLACE GLOBAL TEMP VIEW classified_{tag} AS SELECT * FROM {db}.results WHERE position IS NOT NULL")
     spark.sql(f"CREATE VIEW {db}.podiums AS SELECT * FROM {db}.results WHERE position <= 3")
 
-    described = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {db}.results").collect()}
-    kinds = {r["tableName"]: ("view" if r["isTemporary"] else "table") for r in spark.sql(f"SHOW TABLES IN {db}").collect()}
-    objects = [
-        ("results", f"{kinds.get('results')}:{described.get('Type', '').lower()}", f"{db}.results"),
-        ("load_log", f"{kinds.get('load_log')}:{'managed'}", f"{db}.load_log"),
-        ("podiums", "view:stored", f"{db}.podiums"),
-        ("winners", "view:temporary", f"winners_{tag}"),
-        ("classified", "view:global", f"global_temp.classified_{tag}"),
-    ]
-    rows = [(name, kind, spark.table(ref).count()) for name, kind, ref in objects]
+    objects = {"results": f"{db}.results", "load_log": f"{db}.load_log", "podiums": f"{db}.podiums",
+               "winners": f"winners_{tag}", "classified": f"global_temp.classified_{tag}"}
+    rows = [(name, kind_of(spark, ref), spark.table(ref).count()) for name, ref in objects.items()]
     return spark.createDataFrame(rows, "name string, kind string, row_count bigint")
 
 

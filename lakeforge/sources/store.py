@@ -103,12 +103,22 @@ def upsert_partitioned(
     replace_partitions(merged.select(*columns), path, partition_by)
 
 
+KEY_PART = "key_part"
+
+
+def with_key_part(df: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
+    """Add the partition column of a table that is split by a hash of its key.
+
+    A batch then reads and rewrites only the parts that its keys fall into."""
+    return df.withColumn(KEY_PART, F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int"))
+
+
 def merge_partitioned(
     spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str], clauses, partition_by: Sequence[str],
 ) -> DataFrame:
     """Merge ``source`` into the partitioned table at ``path`` with ordered clauses, reading
-    and rewriting only the partitions the source touches (the partition columns must be fixed
-    by the key).  Returns the whole table."""
+    and rewriting only the partitions the source touches (the partition columns must be whole
+    numbers fixed by the key).  Returns the whole table."""
     from lakeforge.operators.merge import merge
 
     target = spark.read.parquet(path)
@@ -118,8 +128,13 @@ def merge_partitioned(
         *[F.col(c).cast(types[c]).alias(c) for c in target.columns]
     )
     merged = stage(merge(current, source, keys, clauses, check_source=False), "merge")
+    # A partition whose rows were all deleted has nothing to overwrite it, so it gets an empty file.
+    emptied = current.select(*partition_by).distinct().join(merged.select(*partition_by), list(partition_by), "left_anti").collect()
     replace_partitions(merged, path, partition_by)
-    return spark.read.parquet(path)
+    for row in emptied:
+        folder = "/".join([path, *(f"{c}={row[c]}" for c in partition_by)])
+        merged.drop(*partition_by).limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+    return spark.read.schema(target.schema).parquet(path)
 
 
 def replace_matching_partitions(
