@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeforge.functions import times
 from lakeforge.operators.profile import describe_by
-from lakeforge.operators.records import fill_generated
+from lakeforge.operators.records import check_generated, fill_generated
 from lakeforge.sources.tables import read_table
 
 
@@ -553,10 +553,16 @@ def event_date_rule() -> Column:
     return times.utc_date_of_micros(F.col("event_timestamp"))
 
 
+def dated_events(rows: DataFrame) -> DataFrame:
+    """Events with their date: computed if ``rows`` have none.  Rows with a supplied date that disagrees are rejected."""
+    if "event_date" in rows.columns:
+        return check_generated(rows, "event_date", event_date_rule())
+    return fill_generated(rows, "event_date", event_date_rule())
+
+
 def generated_event_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with its generated event date (computed, as no value is supplied)."""
-    rows = events(spark, data_dir).select("user_id", "event_timestamp")
-    return fill_generated(rows, "event_date", event_date_rule())
+    return dated_events(events(spark, data_dir).select("user_id", "event_timestamp"))
 
 
 GENERATED_EVENT_DATE_SQL = """

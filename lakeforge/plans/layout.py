@@ -94,6 +94,43 @@ def compact_event_files(spark: SparkSession, data_dir: str, target_bytes: int =
     return compact(spark, table_path(data_dir, "web_events"), fresh_dir(spark, "events-compact"), target_bytes)
 
 
+def pack_small_files(spark: SparkSession, source: str, target: str, target_bytes: int = 128 * MIB, view: str | None = None) -> DataFrame:
+    """The rows of ``source``, with its small files packed by size into files near ``target_bytes`` at ``target``.
+
+    Files of at least half that size are neither read nor written: readers take them from where they are.
+    ``view`` (if given) is switched only after the packed rows have been counted."""
+    listing = files.file_listing(spark, source).select("path", (F.col("length") * 2 < target_bytes).alias("small")).collect()
+    small, large = ([r.path for r in listing if r.small is side] for side in (True, False))
+    if len(small) < 2:
+        packed, large = None, small + large
+    else:
+        packing = spark.newSession()  # its settings make each read task take whole files up to the target size
+        packing.conf.set("spark.sql.files.maxPartitionBytes", target_bytes)
+        packing.conf.set("spark.sql.files.openCostInBytes", 0)
+        packing.conf.set("spark.sql.files.minPartitionNum", 1)
+        rows = packing.read.option("basePath", source).parquet(*small)
+        rows.write.mode("errorifexists").parquet(target)
+        packed = spark.read.schema(rows.schema).parquet(target)
+        if packed.count() != rows.count():
+            raise RuntimeError(f"packed copy at {target} lost rows; readers not switched")
+    kept = spark.read.option("basePath", source).parquet(*large) if large else None
+    found = kept.unionByName(packed) if kept and packed else kept or packed
+    if view:
+        found.createOrReplaceTempView(view)
+    return found
+
+
+def pack_daily_events(spark: SparkSession, data_dir: str, target_bytes: int = 128 * MIB) -> DataFrame:
+    """The clickstream kept in daily folders, with the files of quiet days packed together: files and rows before and after."""
+    daily, packed = fresh_dir(spark, "events-by-date"), fresh_dir(spark, "events-packed")
+    write_by_date(events(spark, data_dir), daily)
+    states = {"daily": spark.read.parquet(daily), "packed": pack_small_files(spark, daily, packed, target_bytes)}
+    count = lambda name, rows: rows.groupBy(F.col("_metadata.file_path").alias("file")).count().agg(
+        F.lit(name).alias("layout"), F.count("*").alias("files"), F.coalesce(F.sum("count"), F.lit(0)).alias("rows"))
+    found = [count(name, rows) for name, rows in states.items()]
+    return found[0].union(found[1])
+
+
 def cluster(df: DataFrame, columns: list[str], partitions: int) -> DataFrame:
     """Range-partition and sort by ``columns`` so each output file covers a narrow key range.
 

@@ -16,6 +16,7 @@ from lakeforge.functions import text, times
 from lakeforge.operators.dedup import earliest_per_key, latest_per_key, one_per_key
 from lakeforge.operators.profile import describe_by
 from lakeforge.operators.rank import rank_all, rank_within, top_k
+from lakeforge.session import fresh_dir
 from lakeforge.sources.tables import read_table
 
 # ---------------------------------------------------------------- shared inputs
@@ -663,7 +664,10 @@ FROM current_results r JOIN races ra ON r.raceId = ra.raceId GROUP BY ra.year
 
 
 def clean_result_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed lap time, speed and gap of every results row; bad text becomes NULL."""
+    """Typed lap time, speed and gap of every results row; bad text becomes NULL.
+
+    The typed qualifying times are written to the shared folder in the same run."""
+    clean_qualifying_values(spark, data_dir).write.parquet(fresh_dir(spark, "qualifying-times"))
     return read_table(spark, data_dir, "results").select(
         F.col("resultId").alias("result_id"),
         times.lap_time_ms(F.col("fastestLapTime")).alias("fastest_lap_ms"),

@@ -48,6 +48,21 @@ def test_compaction_reduces_files_and_keeps_rows(spark):
     assert rows_of_spark(again) == rows_of_spark(compacted)
 
 
+def test_packing_rewrites_small_files_only(spark):
+    folder, source, target = data_dir("odd"), fresh_dir(spark, "mixed-files"), fresh_dir(spark, "packed")
+    rows = read_table(spark, folder, "web_events")
+    early = F.pmod(F.xxhash64("user_id", "event_timestamp"), F.lit(10)) < 8
+    rows.where(early).coalesce(1).write.parquet(source)
+    rows.where(~early).repartition(12).write.mode("append").parquet(source)
+    large = max(spark.read.format("binaryFile").load(source).select("path", "length").collect(), key=lambda r: r.length)
+    packed = layout.pack_small_files(spark, source, target, 2 * large.length, view="events_packed")
+    names = {path.rsplit("/", 1)[-1] for path in packed.inputFiles()}
+    assert large.path.rsplit("/", 1)[-1] in names and len(names) < 13
+    assert_same(spark.table("events_packed"), duck(folder), "SELECT * FROM web_events")
+    again = layout.pack_small_files(spark, source, fresh_dir(spark, "packed"), 1)
+    assert len(again.inputFiles()) == 13  # nothing is small, so nothing is written
+
+
 def test_clustering_sorts_files_by_user(spark):
     folder = data_dir("odd")
     out = fresh_dir(spark, "clustered")
