@@ -8,8 +8,8 @@ holds enough of its pairs.  In a longer one, where repeated phrases chain up, ea
 with its close neighbours alone.  Short phrases must stand word for word.
 
 Built from DataFrame functions alone.  Words are runs of ASCII letters and digits and of all
-characters beyond ASCII, lower-cased.  Null texts have no words; rows that repeat an id count as
-one document."""
+characters beyond ASCII, lower-cased.  Null texts have no words.  A report judges each row by its own
+text, also where ids are null or repeat; ``find_notices`` alone takes the rows of one id as one text."""
 
 from __future__ import annotations
 
@@ -97,10 +97,11 @@ def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def licence_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **known) -> DataFrame:
-    """One row per document: its number of words, where exact phrases start, and all labels."""
+    """One row per row of ``docs``: its number of words, where exact phrases start, and all labels."""
     words = words_of(F.col(text_col))
-    sizes = docs.select(F.col(id_col).alias("id"), F.when(words[0] == "", 0).otherwise(F.size(words)).cast("long").alias("n"))
-    found = find_notices(docs, id_col, text_col, **known).groupBy("id").agg(
+    own = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))  # equal only for rows with one result
+    sizes = docs.select(own.alias("row"), F.when(words[0] == "", 0).otherwise(F.size(words)).cast("long").alias("n_words"))
+    found = find_notices(docs.select(own.alias("row"), text_col), "row", text_col, **known).groupBy(F.col("id").alias("row")).agg(
         F.count_if("exact").alias("n_base"),
         F.min(F.when(F.col("exact"), F.col("start"))).cast("long").alias("first_word"),
         F.max(F.when(F.col("exact"), F.col("start"))).cast("long").alias("last_word"),
@@ -108,5 +109,5 @@ def licence_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.array_join(F.array_sort(F.collect_set("label")), ",").alias("labels"),
         F.max("score").alias("score"),
     )
-    joined = sizes.groupBy("id").agg(F.max("n").alias("n_words")).join(found, "id", "left")
+    joined = sizes.join(found, "row", "left").select("row.id", *sizes.columns[1:], *found.columns[1:])
     return joined.fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})

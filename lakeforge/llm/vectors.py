@@ -4,9 +4,12 @@ Clusters of about equal size are learned from a bounded sample; their centres fi
 are searched through a neighbour graph.  Every vector is posted to its closest cluster and, near a
 boundary, to others about as close.  A query reads the lists whose centres are not much farther
 than the closest, or than its nearest in the sample, so few in dense regions and many where nothing
-is near.  How many it may read grows with the number of lists, so that large tables lose no recall.
-The nearest of the sample are candidates too, so no query gets fewer results than there are vectors
-for.  Scores are exact.
+is near.  In large tables each list is divided once more, by what is left of a vector after its centre
+is taken away; the codes for that come from the same sample, and their number grows with the table.
+
+The sample only tells a query how good its results must be.  A query that finds too few then reads every
+list that can hold one: no list farther from it than its radius allows.  ``exact`` does so for all queries.
+Scores are exact.
 
 Adding one component to the stored vectors gives them all the same length, which turns the largest
 inner product into the smallest distance.  Vectors that are null, zero, or hold null or non-finite
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 from lakeforge.llm.shared import kept
 
 SAMPLE = 20_000  # vectors that clusters are learned from, and that give each query its first bound
-LIST_ROWS = 500  # vectors in a list, on average, until there are SAMPLE / 8 lists
+LIST_ROWS = 500  # vectors in a list, or in each part of a divided one, on average
 COPIES, BOUNDARY = 4, 1.1  # a vector is posted to at most so many lists, this much farther than the closest
 WIDTH, GROWTH = 64, 4  # a query may read so many lists, or GROWTH times the root of their number if that is more
 PRUNE = 1.25  # lists this much farther than the closest are read
@@ -63,22 +66,26 @@ def balanced_centres(x: np.ndarray, most: int, rng: np.random.Generator) -> np.n
 
 @dataclass
 class ListIndex:
-    """Centres of the lists, their neighbour graph, and the sample (with its ids) that each query's result starts from."""
+    """Centres of the lists, their neighbour graph, the codes that divide each list, and the sample with its ids."""
 
     centres: np.ndarray
     graph: np.ndarray
+    codes: np.ndarray
     longest: float
     sample: np.ndarray
     ids: np.ndarray
 
     @classmethod
-    def learn(cls, x: np.ndarray, ids: np.ndarray, longest: float, lists: int, seed: int = 5) -> ListIndex:
+    def learn(cls, x: np.ndarray, ids: np.ndarray, longest: float, lists: int, codes: int = 1, seed: int = 5) -> ListIndex:
         rng = np.random.default_rng(seed)
-        centres = balanced_centres(cls.level(x, longest), max(1, -(-len(x) // lists)), rng)
+        level = cls.level(x, longest)
+        centres = balanced_centres(level, max(1, -(-len(x) // lists)), rng)
         degree = min(24, len(centres))
         near = np.concatenate([np.argsort(cls._distances(centres[i : i + 512], centres), axis=1)[:, :degree] for i in range(0, len(centres), 512)])
         far = rng.integers(0, len(centres), (len(centres), 8))  # long links lead from one region to the next
-        return cls(centres, np.hstack([near, far]), longest, x, ids)
+        own = np.concatenate([cls._distances(level[i : i + 4096], centres).argmin(axis=1) for i in range(0, len(level), 4096)])
+        parts = balanced_centres(level - centres[own], -(-len(x) // codes), rng) if codes > 1 else np.zeros((1, level.shape[1]), np.float32)
+        return cls(centres, np.hstack([near, far]), parts, longest, x, ids)
 
     @staticmethod
     def level(x: np.ndarray, longest: float) -> np.ndarray:
@@ -124,40 +131,54 @@ class ListIndex:
             best = np.argpartition(far, width - 1, axis=1)[:, :width]
             pool[live], distance[live] = np.take_along_axis(both, best, 1), np.take_along_axis(far, best, 1)
 
-    def lists_of(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(row, list) for each list that a row is posted to."""
-        found, distance = self.search(self.level(x, self.longest), 4 * COPIES)
+    def lists_of(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(row, list, code, distance from the centre) for each list that a row is posted to."""
+        level = self.level(x, self.longest)
+        found, distance = self.search(level, 4 * COPIES)
         row, k = np.nonzero(distance[:, :COPIES] <= BOUNDARY * distance[:, :1] + 1e-6)
-        return row, found[row, k]
-
-    def lists_for(self, x: np.ndarray, bound: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(row, list) for each list that a query reads, if its result is sure to reach the score ``bound``.
+        lists = found[row, k]
+        return row, lists, self._distances(level[row] - self.centres[lists], self.codes).argmin(axis=1), distance[row, k]
 
-        Queries read so many lists that comparing them with all centres is faster than the graph."""
+    def _asked(self, x: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Queries as points among the stored vectors, and how far from them a score of ``least`` can be."""
         norm = np.linalg.norm(x, axis=1)
         level = np.hstack([x * (self.longest / norm)[:, None], np.zeros((len(x), 1))]).astype(np.float32)
-        distance = np.sqrt(self._distances(level, self.centres))
-        most = min(len(self.centres), max(WIDTH, int(GROWTH * len(self.centres) ** 0.5)))
-        near = np.argpartition(distance, most - 1, axis=1)[:, :most]
-        reach = np.sqrt(np.maximum(0, 2 * self.longest**2 - 2 * self.longest * bound / norm))  # the bound as a distance
-        limit = np.maximum(PRUNE * distance.min(axis=1), reach) + 1e-6
-        row, k = np.nonzero(np.take_along_axis(distance, near, 1) <= limit[:, None])
-        return row, near[row, k]
-
-    def sampled(self, x: np.ndarray, names: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """(row, id, score) of each query's ``k`` nearest in the sample, by row; and the score that its result reaches for sure."""
-        found, bounds = [], []
+        return level, np.sqrt(np.maximum(0, 2 * self.longest**2 - 2 * self.longest * least / norm))
+
+    @staticmethod
+    def _most(lists: int) -> int:
+        return min(lists, max(WIDTH, int(GROWTH * lists**0.5)))
+
+    def lists_for(self, x: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(row, list, code) for each part of a list that a query reads, if its results reach the score ``least``."""
+        level, reach = self._asked(x, least)
+        near, distance = self.search(level, self._most(len(self.centres)))
+        row, k = np.nonzero(distance <= np.maximum(PRUNE * distance[:, 0], reach)[:, None] + 1e-6)
+        lists, found = near[row, k], []
+        for i in range(0, len(row), 2048):
+            asks, part = row[i : i + 2048], lists[i : i + 2048]
+            distance = np.sqrt(self._distances(level[asks] - self.centres[part], self.codes))
+            most = self._most(len(self.codes))
+            close = np.argpartition(distance, most - 1, axis=1)[:, :most]
+            limit = np.maximum(PRUNE * distance.min(axis=1), reach[asks]) + 1e-6
+            at, k = np.nonzero(np.take_along_axis(distance, close, 1) <= limit[:, None])
+            found.append((asks[at], part[at], close[at, k]))
+        return tuple(np.concatenate(c) for c in zip(*found))
+
+    def every_list_for(self, x: np.ndarray, least: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(row, list) for each list that can hold a score of ``least`` or more, given the radius of each."""
+        level, reach = self._asked(x, least)
+        slack = 1e-3 * self.longest  # far above the error of distances in single precision
+        return np.nonzero(np.sqrt(self._distances(level, self.centres)) - radii <= reach[:, None] + slack)
+
+    def least_scores(self, x: np.ndarray, names: np.ndarray, k: int) -> np.ndarray:
+        """The score of each query's ``k``-th nearest in the sample, itself left out; minus infinity if there are fewer."""
+        found = []
         for i in range(0, len(x), 256):
             scores = x[i : i + 256] @ self.sample.T
             scores[self.ids == names[i : i + 256, None]] = -np.inf
-            most = min(k, scores.shape[1])
-            near = np.argpartition(scores, -most, axis=1)[:, -most:]
-            best = np.take_along_axis(scores, near, 1)
-            bounds.append(best.min(axis=1) if most == k else np.full(len(best), -np.inf))
-            row, at = np.nonzero(best > -np.inf)
-            at = near[row, at]
-            found.append((i + row, self.ids[at], (x[i + row] * self.sample[at]).sum(axis=1)))
-        return *(np.concatenate(c) for c in zip(*found)), np.concatenate(bounds)
+            found.append(np.partition(scores, -k, axis=1)[:, -k] if k <= scores.shape[1] else np.full(len(scores), -np.inf))
+        return np.concatenate(found)
 
 
 def usable(vector: Column) -> Column:
@@ -170,57 +191,26 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """(query, rank, id, score): the ``k`` nearest found for each query row among all other rows.
+def _postings(part: pa.RecordBatch, query: bool, row: np.ndarray, lists: np.ndarray, codes: np.ndarray, bound: np.ndarray) -> pa.RecordBatch:
+    own = part.take(pa.array(row))
+    columns = [own["id"], own["vector"], pa.array(np.full(len(row), query)), pa.array(lists, pa.int32()), pa.array(codes, pa.int32()), pa.array(bound, pa.float64())]
+    return pa.record_batch(columns, POSTING.names)
 
-    Rank 1 has the largest inner product; ties go to the smaller id."""
-    spark = vectors.sparkSession
-    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("query"))
-    rows = rows.where(usable(F.col("vector")) & F.col("id").isNotNull())
-    sizes = rows.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n"), F.max(F.aggregate("vector", F.lit(0.0), lambda s, v: s + v * v)).alias("longest"))
-    schema = "query long, rank int, id long, score double"
-    most = sizes.orderBy(F.desc("n"), "size").first()
-    if most is None:
-        return spark.createDataFrame([], schema)
-    rows = rows.where(F.size("vector") == most["size"])
-    share = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, SAMPLE / most.n)) + 1
-    sample = rows.where(share).select("id", "vector").orderBy("id").toArrow()
-    lists = max(1, min(most.n // LIST_ROWS, SAMPLE // 8))
-    index = ListIndex.learn(_matrix(sample["vector"].combine_chunks()), sample["id"].to_numpy(), float(np.sqrt(most.longest)), lists)
-    shared = spark.sparkContext.broadcast(index)
 
-    def posting(part: pa.RecordBatch, row: np.ndarray, lists: np.ndarray, bound: np.ndarray | None = None, near: tuple = ()) -> pa.RecordBatch:
-        """A row for each list; a query's first has its nearest in the sample."""
-        sizes = np.zeros(len(row) + 1, np.int32)
-        if near:
-            sizes[1 + np.flatnonzero(np.diff(row, prepend=-1))] = np.bincount(near[0], minlength=len(part))
-        ids, scores = near[1:] or (np.zeros(0, np.int64), np.zeros(0))
-        known = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes, dtype=np.int32)), pa.StructArray.from_arrays([pa.array(ids, pa.int64()), pa.array(scores)], ["id", "score"]))
-        own = part.take(pa.array(row))
-        columns = [own["id"], own["vector"], pa.array(np.full(len(row), bool(near))), pa.array(lists, pa.int32()), pa.array(np.zeros(len(row)) if bound is None else bound[row]), known]
-        return pa.record_batch(columns, ["id", "vector", "query", "list", "bound", "near"])
+# ``bound`` is a query's least score, and a stored vector's distance from the centre of its list.
+POSTING = pa.schema([("id", pa.int64()), ("vector", pa.list_(pa.float64())), ("query", pa.bool_()), ("list", pa.int32()), ("code", pa.int32()), ("bound", pa.float64())])
+POSTING_COLUMNS = "id long, vector array<double>, query boolean, list int, code int, bound double"
 
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = shared.value
-        for whole in batches:
-            for start in range(0, len(whole), 1000):
-                batch = whole.slice(start, 1000)
-                yield posting(batch, *index.lists_of(_matrix(batch["vector"])))
-            asks = whole.filter(whole["query"])
-            for start in range(0, len(asks), 250):
-                part = asks.slice(start, 250)
-                x = _matrix(part["vector"])
-                *near, bound = index.sampled(x, part["id"].to_numpy(), k)
-                yield posting(part, *index.lists_for(x, bound), bound, tuple(near))
-
-    posted = kept(rows.mapInArrow(post, "id long, vector array<double>, query boolean, list int, bound double, near array<struct<id: long, score: double>>"), "postings")
-    sampled = posted.where("query").select(F.col("id").alias("query"), F.inline("near"))
-    # A list with more vectors or queries than a task should hold is split; each part of one meets each part of the other.
-    counts = posted.groupBy("list").agg(F.count_if(~F.col("query")).alias("v"), F.count_if("query").alias("q")).where("q > 0")
-    parts = counts.select("list", F.ceil(F.col("v") / BLOCK).cast("int").alias("v"), F.ceil(F.col("q") / BLOCK).cast("int").alias("q"))
+
+def _compared(posted: DataFrame, k: int) -> DataFrame:
+    """(query, id, score) of up to ``k`` vectors for each query and part of a list.
+
+    A part with more vectors or queries than a task should hold is split; each piece of one meets each piece of the other."""
+    counts = posted.groupBy("list", "code").agg(F.count_if(~F.col("query")).alias("v"), F.count_if("query").alias("q")).where("q > 0 AND v > 0")
+    parts = counts.select("list", "code", F.ceil(F.col("v") / BLOCK).cast("int").alias("v"), F.ceil(F.col("q") / BLOCK).cast("int").alias("q"))
     own = F.pmod(F.xxhash64("id"), F.when(F.col("query"), F.col("q")).otherwise(F.col("v"))).cast("int")
     others = F.sequence(F.lit(0), F.when(F.col("query"), F.col("v")).otherwise(F.col("q")) - 1)
-    dealt = posted.drop("near").join(F.broadcast(parts), "list").withColumn("own", own).withColumn("other", F.explode(others))  # at most SAMPLE / 4 lists
+    dealt = posted.join(parts, ["list", "code"]).withColumn("own", own).withColumn("other", F.explode(others))
     dealt = dealt.withColumn("block", F.when(F.col("query"), F.struct(F.col("own").alias("q"), F.col("other").alias("v"))).otherwise(F.struct(F.col("other").alias("q"), F.col("own").alias("v"))))
 
     def compare(block: pa.Table) -> pa.Table:
@@ -245,7 +235,71 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         return pa.table(dict(zip(("query", "id", "score"), columns)))
 
-    close = dealt.groupBy("list", "block").applyInArrow(compare, "query long, id long, score double")
-    once = close.union(sampled).groupBy("query", "id").agg(F.max("score").alias("score"))  # boundary vectors are found in several lists
+    return dealt.groupBy("list", "code", "block").applyInArrow(compare, "query long, id long, score double")
+
+
+def _ranked(close: DataFrame, k: int) -> DataFrame:
+    once = close.groupBy("query", "id").agg(F.max("score").alias("score"))  # boundary vectors are found in several lists
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
     return once.withColumn("rank", rank).where(F.col("rank") <= k).select("query", "rank", "id", "score")
+
+
+def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding", exact: bool = False) -> DataFrame:
+    """(query, rank, id, score): the ``k`` nearest found for each query row among all other rows.
+
+    Rank 1 has the largest inner product; ties go to the smaller id.  With ``exact`` none is missed, at the price of reading far more lists."""
+    spark = vectors.sparkSession
+    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("query"))
+    rows = rows.where(usable(F.col("vector")) & F.col("id").isNotNull())
+    sizes = rows.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n"), F.max(F.aggregate("vector", F.lit(0.0), lambda s, v: s + v * v)).alias("longest"))
+    most = sizes.orderBy(F.desc("n"), "size").first()
+    if most is None:
+        return spark.createDataFrame([], "query long, rank int, id long, score double")
+    rows = rows.where(F.size("vector") == most["size"])
+    share = F.pmod(F.xxhash64("id", "vector"), F.lit(1_000_000_000)) < int(1_000_000_000 * min(1.0, SAMPLE / most.n)) + 1
+    sample = rows.where(share).select("id", "vector").limit(2 * SAMPLE).orderBy("id").toArrow()  # the limit matters only where one row repeats very often
+    lists = max(1, min(most.n // LIST_ROWS, SAMPLE // 8))
+    codes = min(-(-most.n // (lists * LIST_ROWS)), SAMPLE // 8) if lists == SAMPLE // 8 else 1
+    index = ListIndex.learn(_matrix(sample["vector"].combine_chunks()), sample["id"].to_numpy(), float(np.sqrt(most.longest)), lists, codes)
+    shared = spark.sparkContext.broadcast(index)
+
+    def asked(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        for start in range(0, len(batch), 250):
+            part = batch.slice(start, 250)
+            x = _matrix(part["vector"])
+            yield part, x, shared.value.least_scores(x, part["id"].to_numpy(), k)
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, len(whole), 1000):
+                batch = whole.slice(start, 1000)
+                yield _postings(batch, False, *shared.value.lists_of(_matrix(batch["vector"])))
+            for part, x, least in asked(whole.filter(whole["query"])) if not exact else ():
+                row, *places = shared.value.lists_for(x, least)
+                yield _postings(part, True, row, *places, least[row])
+
+    posted = kept(rows.mapInArrow(post, POSTING_COLUMNS), "postings")
+    stored = posted.where("NOT query")
+    radii = np.full(len(index.centres), -np.inf)
+    for r in stored.groupBy("list").agg(F.max("bound").alias("radius")).collect():  # one row for each centre
+        radii[r["list"]] = r.radius
+
+    def post_everywhere(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for part, x, least in asked(whole):
+                row, lists = shared.value.every_list_for(x, least, radii)
+                yield _postings(part, True, row, lists, np.zeros(len(row)), least[row])
+
+    asks = rows.where("query")
+    if exact:
+        close = None
+    else:
+        close = kept(_ranked(_compared(posted, k), k), "neighbours")
+        full = close.groupBy("query").count().where(F.col("count") >= min(k, most.n - 1)).select(F.col("query").alias("id"))
+        asks = asks.join(full, "id", "left_anti")
+    everywhere = kept(asks.select("id", "vector", "query").mapInArrow(post_everywhere, POSTING_COLUMNS), "postings")
+    if close is not None and everywhere.isEmpty():
+        return close
+    whole_lists = stored.withColumn("code", F.lit(0)).union(everywhere)
+    found = _compared(whole_lists, k)
+    return _ranked(found if close is None else found.union(close.select("query", "id", "score")), k)

@@ -38,6 +38,14 @@ def test_licences(spark):
     assert got[10].labels == "" and got[10].score == 0
 
 
+def test_rows_with_repeated_and_null_ids_are_judged_alone(spark):
+    rows = [(1, "x general public"), (1, "x y public license"), (None, "cc by"), (None, None), (1, "cc by"), (1, "cc by")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(((r.id, r.n_words, r.labels) for r in licences.licence_report(docs).collect()), key=str)
+    assert got == sorted([(1, 3, ""), (1, 4, ""), (None, 2, "cc-by"), (None, 0, ""), (1, 2, "cc-by"), (1, 2, "cc-by")], key=str)
+    assert licences.licence_report(docs.limit(0)).count() == 0
+
+
 def test_notices_among_repeated_phrases(spark):
     texts = ["Licensed under CC BY-NC, CC BY-SA, CC BY-ND", "cc by " * 9 + "licensed under cc by sa " + "cc by " * 9, "cc by " * 20]
     found = licences.find_notices(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).where("NOT exact").collect()
