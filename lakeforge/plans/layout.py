@@ -102,7 +102,7 @@ def pack_small_files(spark: SparkSession, source: str, target: str, target_bytes
     listing = files.file_listing(spark, source).select("path", (F.col("length") * 2 < target_bytes).alias("small")).collect()
     small, large = ([r.path for r in listing if r.small is side] for side in (True, False))
     if len(small) < 2:
-        packed, large = None, small + large
+        found = spark.read.parquet(source)
     else:
         packing = spark.newSession()  # its settings make each read task take whole files up to the target size
         packing.conf.set("spark.sql.files.maxPartitionBytes", target_bytes)
@@ -110,11 +110,11 @@ def pack_small_files(spark: SparkSession, source: str, target: str, target_bytes
         packing.conf.set("spark.sql.files.minPartitionNum", 1)
         rows = packing.read.option("basePath", source).parquet(*small)
         rows.write.mode("errorifexists").parquet(target)
-        packed = spark.read.schema(rows.schema).parquet(target)
-        if packed.count() != rows.count():
+        found = spark.read.schema(rows.schema).parquet(target)
+        if found.count() != rows.count():
             raise RuntimeError(f"packed copy at {target} lost rows; readers not switched")
-    kept = spark.read.option("basePath", source).parquet(*large) if large else None
-    found = kept.unionByName(packed) if kept and packed else kept or packed
+        if large:
+            found = spark.read.option("basePath", source).parquet(*large).unionByName(found)
     if view:
         found.createOrReplaceTempView(view)
     return found
