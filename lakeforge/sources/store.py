@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.operators.dedup import latest_per_key
@@ -73,6 +73,16 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     )
 
 
+def replace_or_empty(df: DataFrame, path: str, partition_by: Sequence[str], touched: Sequence[dict]) -> None:
+    """Overwrite the ``touched`` partitions with their rows in ``df``; one without rows is left empty."""
+    filled = {tuple(row) for row in df.select(*partition_by).distinct().collect()}
+    replace_partitions(df, path, partition_by)
+    for values in touched:
+        if tuple(values[c] for c in partition_by) not in filled:  # it gets an empty file, as nothing overwrites it
+            folder = "/".join([path, *(f"{c}={values[c]}" for c in partition_by)])
+            df.drop(*partition_by).limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+
+
 def upsert_partitioned(
     spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str],
     columns: Sequence[str] | None = None, newest_by: str | None = None,
@@ -106,7 +116,7 @@ def upsert_partitioned(
 KEY_PART = "key_part"
 
 
-def with_key_part(df: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
+def with_key_part(df: DataFrame, keys: Sequence[str | Column], parts: int) -> DataFrame:
     """Add the partition column of a table that is split by a hash of its key.
 
     A batch then reads and rewrites only the parts that its keys fall into."""
@@ -128,12 +138,7 @@ def merge_partitioned(
         *[F.col(c).cast(types[c]).alias(c) for c in target.columns]
     )
     merged = stage(merge(current, source, keys, clauses, check_source=False), "merge")
-    # A partition whose rows were all deleted has nothing to overwrite it, so it gets an empty file.
-    emptied = current.select(*partition_by).distinct().join(merged.select(*partition_by), list(partition_by), "left_anti").collect()
-    replace_partitions(merged, path, partition_by)
-    for row in emptied:
-        folder = "/".join([path, *(f"{c}={row[c]}" for c in partition_by)])
-        merged.drop(*partition_by).limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+    replace_or_empty(merged, path, partition_by, [row.asDict() for row in current.select(*partition_by).distinct().collect()])
     return spark.read.schema(target.schema).parquet(path)
 
 
