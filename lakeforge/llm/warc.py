@@ -19,7 +19,9 @@ import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs as filesystems
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +30,10 @@ from lakeforge.llm.shared import kept
 from lakeforge.session import fresh_dir
 
 FILE_BYTES = 256_000_000  # compressed size after which a file ends
-RANGE_BYTES = 64_000_000  # payload in one sorted range, on average
-BINS = 10_000  # equal parts of the id range whose sizes decide where the ranges end
+# Payload in one sorted range: a table is cut into the usual number of ranges while they lie between
+# these sizes.  Large tables get ranges of several files each, so that few files end early.
+LEAST_RANGE_BYTES, MOST_RANGE_BYTES, USUAL_RANGES = 64_000_000, 4_000_000_000, 200
+SAMPLE = 100  # ids looked at for each range
 DATE = "2000-01-01T00:00:00Z"  # the same in every run, unless the caller gives the crawl's date
 ID = "urn:page:"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -87,22 +91,38 @@ class ArchiveFile:
         return self.name, self.records, self.bytes, self.sha1.hexdigest()
 
 
-def range_of(pages: DataFrame, range_bytes: int) -> tuple[Column, int]:
-    """The number of each page's range, and how many there are: bins of the id range are joined until one has ``range_bytes``."""
-    low, high = pages.agg(F.min("id"), F.max("id")).first()
-    if low is None:
-        return F.lit(0), 1
-    width = (high - low) // BINS + 1
-    place = F.coalesce(((F.col("id") - low) / width).cast("long"), F.lit(0))
-    sizes = pages.groupBy(place.alias("bin")).agg(F.sum(F.coalesce(F.octet_length("payload"), F.lit(0)) + 500).alias("bytes")).collect()
-    starts, total = [], 0
-    for row in sorted(sizes):
-        if total >= range_bytes:
-            starts.append(row.bin)
-            total = 0
-        total += row.bytes
-    number = F.size(F.filter(F.array(*map(F.lit, starts)).cast("array<long>"), lambda s: s <= place)) if starts else F.lit(0)
-    return number, len(starts) + 1
+def range_ends(pages: DataFrame, range_bytes: int | None) -> np.ndarray:
+    """The first id of each range but the first, so that ranges hold about equally many bytes.
+
+    They come from pages chosen by a hash of their id, so the same pages always give the same ranges,
+    and ids far away from all others change nothing."""
+    size = F.coalesce(F.octet_length("payload"), F.lit(0)) + 500
+    sums = pages.agg(F.count("id").alias("rows"), F.coalesce(F.sum(size), F.lit(0)).alias("bytes")).first()
+    range_bytes = range_bytes or min(MOST_RANGE_BYTES, max(LEAST_RANGE_BYTES, sums.bytes // USUAL_RANGES))
+    ranges = -(-sums.bytes // range_bytes)
+    if ranges < 2 or not sums.rows:
+        return np.zeros(0, np.int64)
+    share = int(1_000_000_000 * min(1.0, SAMPLE * ranges / sums.rows)) + 1
+    chosen = pages.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000_000)) < share).groupBy("id").agg(F.sum(size).cast("long").alias("bytes"))
+    sample = chosen.where("id IS NOT NULL").toArrow().sort_by("id")
+    upto = np.cumsum(sample["bytes"].to_numpy())
+    if not len(upto):
+        return np.zeros(0, np.int64)
+    cuts = np.searchsorted(upto, upto[-1] * np.arange(1, ranges) / ranges, "right")
+    return np.unique(sample["id"].to_numpy()[np.minimum(cuts, len(upto) - 1)])
+
+
+def range_of(pages: DataFrame, range_bytes: int | None) -> tuple[Column, int]:
+    """The number of each page's range, and how many there are.  Pages without an id are in the first."""
+    ends = range_ends(pages, range_bytes)
+    shared = pages.sparkSession.sparkContext.broadcast(ends)
+
+    @F.arrow_udf("int")
+    def number(ids: pa.Array) -> pa.Array:
+        found = np.searchsorted(shared.value, pc.fill_null(ids, np.iinfo(np.int64).min).to_numpy(zero_copy_only=False), "right")
+        return pa.array(found, pa.int32())
+
+    return (number(F.col("id")) if len(ends) else F.lit(0)), len(ends) + 1
 
 
 def revisits(pages: DataFrame) -> DataFrame:
@@ -113,7 +133,7 @@ def revisits(pages: DataFrame) -> DataFrame:
 
 
 def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html",
-                  file_bytes: int = FILE_BYTES, range_bytes: int = RANGE_BYTES, date: str = DATE) -> DataFrame:
+                  file_bytes: int = FILE_BYTES, range_bytes: int | None = None, date: str = DATE) -> DataFrame:
     """Write all pages to the new ``folder`` and return the manifest: file, records, bytes, sha1."""
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), F.col(payload_col).alias("payload"))
     number, ranges = range_of(rows, range_bytes)

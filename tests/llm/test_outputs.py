@@ -90,3 +90,18 @@ def test_empty_archive(spark, folder):
     df = spark.createDataFrame([], "page_id long, url string, html string")
     manifest = warc.write_archive(df, f"{folder}/a")
     assert manifest.count() == 0 and warc.read_archive(manifest, f"{folder}/a").count() == 0
+
+
+def test_ranges_follow_the_pages_and_not_their_ids(spark):
+    pages = spark.range(20_000).select("id", F.lit("u").alias("url"), F.repeat(F.lit("x"), (F.col("id") % 700).cast("int")).alias("payload"))
+    far = spark.createDataFrame([(2**62, "u", "far off"), (-(2**62), "u", None), (None, "u", None)], "id long, url string, payload string")
+    for rows in (pages, pages.union(far)):
+        number, ranges = warc.range_of(rows, 500_000)
+        sizes = [r.bytes for r in rows.groupBy(number.alias("range")).agg(F.sum(F.coalesce(F.length("payload"), F.lit(0)) + 500).alias("bytes")).collect()]
+        assert len(sizes) == ranges == 34 and max(sizes) < 800_000
+
+
+def test_files_of_a_range_end_by_their_compressed_size(spark, folder):
+    df = spark.range(3000).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.sha2(F.col("id").cast("string"), 512).alias("html"))
+    sizes = [r.bytes for r in warc.write_archive(df, f"{folder}/a", file_bytes=200_000).orderBy("file").collect()]
+    assert len(sizes) > 3 and all(200_000 <= s < 201_000 for s in sizes[:-1])
