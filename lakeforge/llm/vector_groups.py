@@ -4,8 +4,11 @@ Iterative quantisation learns, from a bounded sample, rotations after which the
 components are balanced codes that lose little.  The code is cut into words, each the key of one
 hash table: two close vectors agree in all bits of some word with high probability.  There are as
 many tables as it takes to find ``recall`` of the pairs that are just similar enough, measured on
-made pairs at exactly that angle; closer pairs are found more surely.  What meets in a table is
-compared by its original vectors.
+made pairs at exactly that angle; closer pairs are found more surely.
+
+Only codes go to the tables, a few bytes for each vector and table.  What meets there is compared by
+the bits of a longer code, and vectors that have no partner near enough are done.  Original vectors
+follow just for the rest, into the buckets where they have a partner, and decide what is linked.
 
 Exact copies are folded first, so a vector with many copies is compared once.  A pair that meets in
 several tables counts in the first of them only, so no list of pairs is ever shuffled: a task
@@ -31,6 +34,8 @@ SAMPLE = 10_000  # vectors that the rotations are learned from
 BUCKET = 1_000  # distinct vectors in a bucket of one table, on average
 BLOCK = 2_000  # vectors of one bucket that a task compares with as many others; larger buckets are split
 MOST_TABLES = 200
+CODE_BITS = 128  # of the code that says which vectors may be similar
+DEVIATIONS = 3.5  # above the mean number of differing bits; fewer than one in a thousand just similar pairs differ in more
 
 
 def learn_rotation(x: np.ndarray, rng: np.random.Generator, turns: int = 25) -> np.ndarray:
@@ -44,10 +49,13 @@ def learn_rotation(x: np.ndarray, rng: np.random.Generator, turns: int = 25) ->
 
 @dataclass
 class CodeTables:
-    """Directions whose signs are the bits of a code, ``bits`` for each table."""
+    """Directions whose signs are the bits of a code, ``bits`` for each table, and those of the longer
+    code, in which similar vectors differ in ``reach`` bits at most."""
 
     directions: np.ndarray
     bits: int
+    longer: np.ndarray
+    reach: int
 
     @classmethod
     def learn(cls, x: np.ndarray, rows: int, cosine: float, recall: float, seed: int = 3) -> CodeTables:
@@ -64,13 +72,57 @@ class CodeTables:
             word = columns[:, ready * bits : (ready + 1) * bits]
             found |= ((pairs[0] @ word >= 0) == (pairs[1] @ word >= 0)).all(axis=1)
             ready += 1
-        return cls(columns[:, : ready * bits], bits)
+        # Along random directions the angle alone decides how many signs differ, whatever the vectors.
+        longer = np.hstack([learn_rotation(x, rng, turns=0) for _ in range(-(-CODE_BITS // x.shape[1]))])[:, :CODE_BITS]
+        share = np.arccos(cosine) / np.pi
+        reach = CODE_BITS * share + DEVIATIONS * np.sqrt(CODE_BITS * share * (1 - share))
+        return cls(columns[:, : ready * bits], bits, longer, int(np.ceil(reach)))
 
     def words(self, x: np.ndarray) -> np.ndarray:
         """The word of each row in each table."""
         signs = (x @ self.directions >= 0).reshape(len(x), -1, self.bits)
         return signs @ (1 << np.arange(self.bits))
 
+    def codes(self, x: np.ndarray) -> pa.Array:
+        """The longer code of each row as bytes."""
+        packed = np.packbits(x @ self.longer >= 0, axis=1)
+        offsets = np.arange(len(x) + 1, dtype=np.int32) * packed.shape[1]
+        return pa.Array.from_buffers(pa.binary(), len(x), [None, pa.py_buffer(offsets), pa.py_buffer(packed.tobytes())])
+
+
+def with_partner(codes: list[bytes], reach: int, split: int) -> np.ndarray:
+    """Which rows have another whose code differs in ``reach`` bits at most; ``split`` as in ``compare``."""
+    signs = np.unpackbits(np.frombuffer(b"".join(codes), np.uint8).reshape(len(codes), -1), axis=1).astype(np.float32) * 2 - 1
+    least = signs.shape[1] - 2 * reach  # the product of two codes that differ in so many bits
+    found = np.zeros(len(codes), bool)
+    theirs = signs[split:]
+    for at in range(0, split or len(codes), 256):
+        end = min(at + 256, split or len(codes))
+        near = signs[at:end] @ theirs.T >= least
+        if not split:
+            near[np.arange(end - at), np.arange(at, end)] = False
+        found[at:end] |= near.any(axis=1)
+        found[split:] |= near.any(axis=0)
+    return found
+
+
+def dealt(posted: DataFrame, members: DataFrame) -> DataFrame:
+    """Rows of ``posted`` (node, table, word and more) dealt to pairs of blocks, (low, high), of their bucket.
+
+    ``members`` has a row for each row of ``posted``, and is counted to split large buckets."""
+    sizes = members.groupBy("table", "word").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts")).where("parts > 1")
+    posted = posted.join(sizes, ["table", "word"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    posted = posted.withColumn("own", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    posted = posted.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return posted.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).drop("parts", "other")
+
+
+def in_order(block: pa.Table) -> tuple[pa.Table, int]:
+    """A dealt block by its own part, and where the second part starts (0 if there is just one)."""
+    block = block.sort_by([("own", "ascending"), ("node", "ascending")])
+    own = block["own"].to_numpy()
+    return block, int(np.searchsorted(own, own[0], "right")) if block["low"][0].as_py() != block["high"][0].as_py() else 0
+
 
 def unit_rows(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors of length one, in double precision whatever their scale."""
@@ -131,23 +183,27 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, recall: floa
         sample = distinct.limit(1).select("vector").toArrow()
     tables = spark.sparkContext.broadcast(CodeTables.learn(unit_rows(sample["vector"]), count, cosine, recall))
 
-    @F.arrow_udf("array<long>")
-    def words_of(vectors: pa.Array) -> pa.Array:
-        words = tables.value.words(unit_rows(vectors))
-        return pa.ListArray.from_arrays(pa.array(np.arange(len(words) + 1) * words.shape[1], pa.int32()), pa.array(words.ravel(), pa.int64()))
+    @F.arrow_udf("struct<words: array<long>, code: binary>")
+    def coded_as(vectors: pa.Array) -> pa.Array:
+        x = unit_rows(vectors)
+        words = tables.value.words(x)
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(words) + 1) * words.shape[1], pa.int32()), pa.array(words.ravel(), pa.int64()))
+        return pa.StructArray.from_arrays([lists, tables.value.codes(x)], ["words", "code"])
+
+    coded = kept(distinct.select("node", "copies", "vector", coded_as(F.col("vector")).alias("c")).select("node", "copies", "vector", "c.*"), "vector-codes")
+
+    def meet(block: pa.Table) -> pa.Table:
+        block, split = in_order(block)
+        met = np.zeros(len(block), bool) if len(block) < 2 or split == len(block) else with_partner(block["code"].to_pylist(), tables.value.reach, split)
+        return block.select(["node", "table", "word"]).filter(pa.array(met))
 
-    coded = kept(distinct.select("node", "copies", "vector", words_of(F.col("vector")).alias("words")), "vector-codes")
-    sizes = coded.select(F.posexplode("words").alias("table", "word")).groupBy("table", "word").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
-    posted = coded.select("*", F.posexplode("words").alias("table", "word")).join(sizes.where("parts > 1"), ["table", "word"], "left")
-    posted = posted.withColumn("parts", F.coalesce("parts", F.lit(1))).withColumn("own", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
-    dealt = posted.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    dealt = dealt.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+    posted = coded.select("node", "code", F.posexplode("words").alias("table", "word"))
+    met = dealt(posted, posted).groupBy("table", "word", "low", "high").applyInArrow(meet, "node long, table int, word long")
+    met = kept(met.distinct(), "vectors-with-partners")
 
     def link(block: pa.Table) -> pa.Table:
-        block = block.sort_by([("own", "ascending"), ("node", "ascending")])
-        own, node, table = block["own"].to_numpy(), block["node"].to_numpy(), block["table"][0].as_py()
-        apart = block["low"][0].as_py() != block["high"][0].as_py()
-        split = int(np.searchsorted(own, own[0], "right")) if apart else 0
+        block, split = in_order(block)
+        node, table = block["node"].to_numpy(), block["table"][0].as_py()
         if len(node) < 2 or split == len(node):
             return pa.table({"node": node[:0], "links": node[:0], "group": node[:0]})
         x = unit_rows(block["vector"])
@@ -156,7 +212,8 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, recall: floa
         joined = (links > 0) | (group != np.arange(len(group)))
         return pa.table({"node": node[joined], "links": links[joined], "group": node[group[joined]]})
 
-    found = kept(dealt.groupBy("table", "word", "low", "high").applyInArrow(link, "node long, links long, group long"), "vector-links")
+    partners = dealt(met.join(coded.drop("code"), "node"), met)
+    found = kept(partners.groupBy("table", "word", "low", "high").applyInArrow(link, "node long, links long, group long"), "vector-links")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     roots = components(found.select(F.col("node").alias("a"), F.col("group").alias("b")))
     named = distinct.select("key", "node", "least", "copies").join(links, "node", "left").join(roots, "node", "left")
