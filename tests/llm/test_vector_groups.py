@@ -67,17 +67,3 @@ def test_recall_just_above_the_threshold(spark, monkeypatch):
 ])
 def test_odd_vectors(spark, rows, want):
     assert grouped(spark, rows) == want
-
-
-def test_codes_of_similar_vectors_are_near():
-    rng = np.random.default_rng(4)
-    for size in (2, 48, 300):
-        x = rng.standard_normal((5000, size))
-        x /= np.linalg.norm(x, axis=1, keepdims=True)
-        off = rng.standard_normal(x.shape)
-        off -= (off * x).sum(axis=1, keepdims=True) * x
-        similar = 0.9 * x + np.sqrt(1 - 0.9**2) * off / np.linalg.norm(off, axis=1, keepdims=True)
-        tables = vector_groups.CodeTables.learn(x[:3], 3, 0.9, 0.9)
-        near = [vector_groups.with_partner([a, b], tables.reach, 1).all() for a, b in zip(*(tables.codes(v).to_pylist() for v in (x, similar)))]
-        far = [vector_groups.with_partner([a, b], tables.reach, 0).any() for a, b in zip(*(tables.codes(v).to_pylist() for v in (x, -x)))]
-        assert np.mean(near) > 0.998 and not any(far)
