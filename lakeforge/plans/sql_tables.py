@@ -42,15 +42,17 @@ def results_sql_tables(spark: SparkSession, data_dir: str, database: str = "raci
     store.partition_last(current_results(results), ["raceId"]).createOrReplaceTempView(f"current_{tag}")
     current_results(results.filter(F.col("file_date") <= F.lit(cut))).createOrReplaceTempView(f"early_{tag}")
 
+    store.list_in_few_tasks(spark)
+    by_race = f"/*+ REPARTITION({store.writing_tasks(spark)}, raceId) */"  # one file a race, written by all cores
     spark.sql(
         f"CREATE TABLE {db}.results USING parquet OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (raceId) "
-        f"COMMENT 'current results' AS SELECT * FROM early_{tag}"
+        f"COMMENT 'current results' AS SELECT {by_race} * FROM early_{tag}"
     )
     spark.sql(f"CREATE TABLE {db}.load_log (step STRING, row_count BIGINT) USING parquet")
     spark.sql(f"INSERT INTO {db}.load_log SELECT 'created', count(*) FROM {db}.results")
     spark.sql(
         f"INSERT OVERWRITE TABLE {db}.results PARTITION (raceId) "
-        f"SELECT * FROM current_{tag} WHERE raceId IN "
+        f"SELECT {by_race} * FROM current_{tag} WHERE raceId IN "
         f"(SELECT raceId FROM results_{tag} WHERE file_date > :cut)", args={"cut": cut}
     )
     spark.sql(f"REFRESH TABLE {db}.results")
