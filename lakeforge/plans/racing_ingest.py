@@ -180,19 +180,26 @@ def shape_fact(raw: DataFrame, name: str, data_source: str) -> DataFrame:
     return audit(raw.select(*cols, "file_date"), data_source, F.col("file_date"))
 
 
-def load_fact(
+def store_fact(
     spark: SparkSession, data_dir: str, name: str, layer: Layer, data_source: str,
     file_date: dt.date | None = None, up_to: dt.date | None = None, fmt: str = "parquet", after: dt.date | None = None,
 ) -> DataFrame:
-    """Incremental load of one batch (``file_date``), or of those after ``after`` and up to ``up_to``."""
+    """Incremental load of one batch (``file_date``), or of those after ``after`` and up to ``up_to``.
+
+    Returns the batch's rows; the table has a folder for each race, so only callers that need it list it."""
     raw = batches(read_feed(spark, data_dir, name, fmt), after, up_to)
     if file_date is not None:
         raw = raw.filter(F.col("file_date") == F.lit(file_date))
     shaped = shape_fact(raw, name, data_source)
     keys = FACT_SPECS[name]["keys"]
     newest = latest_per_key(shaped, keys, ["file_date", "ingestion_date"])
-    store.upsert_partitioned(spark, newest, layer.table(name), keys, ["race_id"], shaped.columns, newest_by="file_date")
-    return store.read_as(spark, layer.table(name), shaped)
+    store.upsert_partitioned(spark, newest, layer.table(name), keys, ["race_id"], shaped.columns, newest_by="file_date", small=True)
+    return shaped
+
+
+def load_fact(spark: SparkSession, data_dir: str, name: str, layer: Layer, data_source: str, **which) -> DataFrame:
+    """Load batches as ``store_fact`` does and return the whole table."""
+    return store.read_as(spark, layer.table(name), store_fact(spark, data_dir, name, layer, data_source, **which))
 
 
 def _fact_query(name: str):
@@ -222,11 +229,10 @@ def ingest_all(
 ) -> DataFrame:
     """The four full loads, then the four fact loads for ``file_date`` (with ``catch_up``, every
     batch up to it).  Each load is idempotent, so a run stopped part-way can simply be repeated."""
-    for name in DIMENSIONS:
-        load_dimension(spark, data_dir, name, layer, data_source, file_date)
+    tables = {n: load_dimension(spark, data_dir, n, layer, data_source, file_date) for n in DIMENSIONS}
     for name in FACTS:
-        load_fact(spark, data_dir, name, layer, data_source, **{"up_to" if catch_up else "file_date": file_date})
-    counts = [(n, spark.read.parquet(layer.table(n)).count()) for n in DIMENSIONS + FACTS]
+        tables[name] = load_fact(spark, data_dir, name, layer, data_source, **{"up_to" if catch_up else "file_date": file_date})
+    counts = [(name, table.count()) for name, table in tables.items()]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -266,15 +272,20 @@ def wide_rows(layer: Layer, spark: SparkSession, results: DataFrame) -> DataFram
     )
 
 
-def refresh_race_results(
+def store_race_results(
     spark: SparkSession, layer: Layer, up_to: dt.date | None = None, after: dt.date | None = None
 ) -> DataFrame:
     """Upsert the processed results of some batches into the presentation race results, keyed by
-    race and driver, partitioned by race."""
+    race and driver, partitioned by race; returns the upserted rows."""
     results = batches(spark.read.parquet(layer.table("results")), after, up_to)
     rows = latest_per_key(wide_rows(layer, spark, results), WIDE_KEYS, ["file_date", "created_date"])
-    store.upsert_partitioned(spark, rows, layer.table("race_results"), WIDE_KEYS, ["race_id"], newest_by="file_date")
-    return store.read_as(spark, layer.table("race_results"), rows)
+    store.upsert_partitioned(spark, rows, layer.table("race_results"), WIDE_KEYS, ["race_id"], newest_by="file_date", small=True)
+    return rows
+
+
+def refresh_race_results(spark: SparkSession, layer: Layer, **which) -> DataFrame:
+    """Upsert batches as ``store_race_results`` does and return the whole table."""
+    return store.read_as(spark, layer.table("race_results"), store_race_results(spark, layer, **which))
 
 
 def race_results_wide(spark: SparkSession, data_dir: str, data_source: str = DEFAULT_SOURCE) -> DataFrame:
@@ -385,7 +396,7 @@ def latest_batch_per_race(results: DataFrame) -> DataFrame:
 def overwrite_race_partitions(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
     """Replace, for every race in ``batch``, that race's whole partition with the batch's rows."""
     rows = latest_batch_per_race(batch)
-    store.replace_matching_partitions(spark, rows, path, ["raceId"])
+    store.replace_matching_partitions(spark, rows, path, ["raceId"], small=True)
     return store.read_as(spark, path, batch)
 
 

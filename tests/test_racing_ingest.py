@@ -200,3 +200,11 @@ def test_empty_batch_changes_nothing(spark):
     rows = rows_of_spark(before.drop("ingestion_date"))
     after = ri.load_fact(spark, folder, "results", layer, "landing", file_date=dt.date(1900, 1, 1))
     assert rows_of_spark(after.drop("ingestion_date")) == rows
+
+
+def test_races_of_few_rows_are_written_by_many_tasks(spark):
+    layer = ri.Layer(fresh_dir(spark, "racing"))
+    table = ri.load_fact(spark, data_dir(), "results", layer, "landing")
+    files = spark.read.parquet(layer.table("results")).select("_metadata.file_name", "race_id").distinct().collect()
+    assert len(files) == table.select("race_id").distinct().count()  # one file for each race
+    assert len({r.file_name.split("-")[1] for r in files}) > 4
