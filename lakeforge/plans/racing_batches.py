@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lakeforge.plans import racing_reports
 from lakeforge.plans.racing_ingest import (
-    DEFAULT_SOURCE, DIMENSIONS, FACTS, Layer, batches, late_batches, load_dimension, load_fact, merge_calculated, read_feed, refresh_race_results,
+    DEFAULT_SOURCE, DIMENSIONS, FACTS, Layer, batches, late_batches, load_dimension, merge_calculated, read_feed, store_fact, store_race_results,
 )
 from lakeforge.session import fresh_dir, run_together
 from lakeforge.sources import store
@@ -84,7 +84,7 @@ def update_racing(
     marks.finish("start")
     since = lambda whole: None if whole else after
     marks.run({name: lambda whole, n=name: load_dimension(spark, data_dir, n, layer, data_source, up_to) for name in DIMENSIONS})
-    marks.run({name: lambda whole, n=name: load_fact(spark, data_dir, n, layer, data_source, after=since(whole), up_to=up_to) for name in FACTS})
+    marks.run({name: lambda whole, n=name: store_fact(spark, data_dir, n, layer, data_source, after=since(whole), up_to=up_to) for name in FACTS})
     results = read_feed(spark, data_dir, "results")
 
     def score(whole: bool) -> None:
@@ -94,7 +94,7 @@ def update_racing(
         merge_calculated(spark, racing_reports.scored_results(spark, data_dir, batches(results, since(whole), up_to)), path)
 
     marks.run({
-        "race_results": lambda whole: refresh_race_results(spark, layer, after=since(whole), up_to=up_to),
+        "race_results": lambda whole: store_race_results(spark, layer, after=since(whole), up_to=up_to),
         **{name: lambda whole, n=name: refresh_seasons(spark, data_dir, n, layer.table(n), since(whole), up_to) for name in STANDINGS},
         "calculated_race_results": score,
     })

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakeforge.plans import racing_batches as rb
 from lakeforge.plans import racing_ingest as ri
 from lakeforge.session import fresh_dir
+from lakeforge.sources import store
 from tests.conftest import assert_same, data_dir, duck, rows_of_spark
 
 STAMPS = ("ingestion_date", "created_date", "updated_date")
@@ -89,3 +90,11 @@ def test_the_newest_batches_again_change_nothing(spark, clean):
     assert {k: v for k, v in got.items() if k != "changed"} == {k: v for k, v in want.items() if k != "changed"}
     rb.empty_layer(spark, layer)
     assert rb.table_sizes(spark, layer).where("row_count > 0").count() == 0
+
+
+def test_a_first_call_does_not_list_what_it_wrote(spark, sf001, monkeypatch):
+    listed, read_path = [], store.read_path
+    monkeypatch.setattr(store, "read_path", lambda spark, path: listed.append(path) or read_path(spark, path))
+    layer = ri.Layer(fresh_dir(spark, "racing"))
+    rb.update_racing(spark, sf001, layer, ri.latest_batch_date(spark, sf001))
+    assert [listed.count(layer.table(name)) for name in (*ri.FACTS, "race_results")] == [1] * 5  # to see that it is new
