@@ -7,9 +7,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from lakeforge.operators.dedup import latest_per_key
+from lakeforge.operators.dedup import distinct_rows, latest_per_key
 from lakeforge.operators.profile import describe_by
 from lakeforge.operators.rank import rank_all, rank_all_single_task
+from lakeforge.sources.tables import read_table
 from tests.conftest import rows_of_spark
 
 
@@ -85,3 +86,8 @@ def test_command_line_runs_a_job(spark, capsys):
     main(["plans.racing_reports.top_race_winners", data_dir("sf0.01"), "--arg", "k=3", "--rows", "5"])
     out = capsys.readouterr().out
     assert "place" in out and out.count("\n") >= 5
+
+
+def test_copies_are_looked_for_only_where_rows_meet(spark, sf001):
+    plan = distinct_rows(read_table(spark, sf001, "web_events"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
