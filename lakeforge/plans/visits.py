@@ -14,12 +14,17 @@ FUNNEL_STEPS = ("product_view", "cart", "checkout", "finalize")
 def user_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
     """One row per visit of a user; a visit ends when nothing happens for ``gap_minutes``."""
     events = distinct_events(spark, data_dir).select("user_id", F.col("event_timestamp").alias("at"), F.col("ecommerce.purchase_revenue_in_usd").alias("paid"))
-    own = Window.partitionBy("user_id").orderBy("at")
-    pause = F.col("at") - F.lag("at").over(own)
-    numbered = events.withColumn("starts", F.when(pause < gap_minutes * 60_000_000, 0).otherwise(1)).withColumn("visit", F.sum("starts").over(own))
+    gap = int(gap_minutes * 60_000_000)
+    # Events in one stretch as long as the gap belong to one visit, so that only stretches are put in order, however active the user.
+    stretches = events.groupBy("user_id", F.expr(f"at - pmod(at, {max(gap, 1)})").alias("stretch")).agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("events"), F.count("paid").alias("purchases"), F.sum("paid").alias("revenue")
+    )
+    own = Window.partitionBy("user_id").orderBy("first")
+    pause = F.col("first") - F.lag("last").over(own)
+    numbered = stretches.withColumn("starts", F.when(pause < gap, 0).otherwise(1)).withColumn("visit", F.sum("starts").over(own))
     return numbered.groupBy("user_id", "visit").agg(
-        F.timestamp_micros(F.min("at")).alias("session_start"), F.timestamp_micros(F.max("at")).alias("session_end"),
-        F.count("*").alias("events"), F.count("paid").alias("purchases"), F.sum("paid").alias("revenue"),
+        F.timestamp_micros(F.min("first")).alias("session_start"), F.timestamp_micros(F.max("last")).alias("session_end"),
+        F.sum("events").alias("events"), F.sum("purchases").alias("purchases"), F.sum("revenue").alias("revenue"),
     ).drop("visit")
 
 

@@ -71,3 +71,16 @@ def test_reconcile_counts_repeated_rows(spark):
     row = layout.reconcile(make([1, 1, 2, None]), make([1, None, None, 3])).first()
     assert tuple(row) == (4, 4, 2, 2)
     assert tuple(layout.reconcile(make([]), make([])).first()) == (0, 0, 0, 0)
+
+
+def test_visits_are_numbered_over_stretches_of_events(spark, sf001):
+    plan = visits.user_sessions(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min(at" in plan.split("Window")[-1]
+
+
+def test_visits_end_exactly_at_the_gap(spark, tmp_path):
+    minute, none = 60_000_000, "CAST(NULL AS STRUCT<purchase_revenue_in_usd: DOUBLE>) AS ecommerce"
+    times = [0, 29 * minute, 58 * minute, 88 * minute, 118 * minute - 1, 118 * minute - 1]  # the last is a repeated delivery
+    rows = spark.createDataFrame([("u", t) for t in times], "user_id string, event_timestamp long").selectExpr("*", none)
+    rows.write.parquet(f"{tmp_path}/web_events.parquet")
+    assert sorted(r.events for r in visits.user_sessions(spark, str(tmp_path)).collect()) == [2, 3]
