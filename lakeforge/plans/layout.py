@@ -131,6 +131,15 @@ def pack_daily_events(spark: SparkSession, data_dir: str, target_bytes: int = 12
     return found[0].union(found[1])
 
 
+SORTED_ROWS = 1_000_000  # most rows of a clustered file: a task sorts its whole file in memory
+
+
+def clustered_files(spark: SparkSession, path: str, target_bytes: int, least: int) -> int:
+    """Files for a clustered copy of ``path``: near ``target_bytes``, but of no more than about ``SORTED_ROWS`` rows."""
+    _, n_bytes = dataset_size(spark, path)
+    return max(least, math.ceil(n_bytes / target_bytes), math.ceil(spark.read.parquet(path).count() / SORTED_ROWS))
+
+
 def cluster(df: DataFrame, columns: list[str], partitions: int) -> DataFrame:
     """Range-partition and sort by ``columns`` so each output file covers a narrow key range.
 
@@ -199,8 +208,8 @@ def read_share(spark: SparkSession, folder: str, column: str) -> DataFrame:
 def cluster_events_two_ways(spark: SparkSession, data_dir: str, folder: str | None = None, target_bytes: int = 128 * MIB) -> DataFrame:
     """The clickstream rewritten so that lookups by user and by time both skip most files; what each must read."""
     out, columns = folder or fresh_dir(spark, "events-clustered"), ["user_id", "event_timestamp"]
-    _, n_bytes = dataset_size(spark, table_path(data_dir, "web_events"))
-    cluster_all_ways(events(spark, data_dir), columns, max(16, math.ceil(n_bytes / target_bytes))).write.mode("errorifexists").parquet(out)
+    parts = clustered_files(spark, table_path(data_dir, "web_events"), target_bytes, 16)
+    cluster_all_ways(events(spark, data_dir), columns, parts).write.mode("errorifexists").parquet(out)
     return read_share(spark, out, columns[0]).union(read_share(spark, out, columns[1]))
 
 
@@ -209,8 +218,7 @@ def cluster_events_by_user(
 ) -> DataFrame:
     """The clickstream rewritten so rows of one user sit together (sorted by user, time)."""
     out = folder or fresh_dir(spark, "events-clustered")
-    _, n_bytes = dataset_size(spark, table_path(data_dir, "web_events"))
-    parts = max(2, math.ceil(n_bytes / target_bytes))
+    parts = clustered_files(spark, table_path(data_dir, "web_events"), target_bytes, 2)
     cluster(events(spark, data_dir), ["user_id", "event_timestamp"], parts).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 

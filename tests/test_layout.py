@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeforge.plans import clickstream, layout
 from lakeforge.session import fresh_dir
+from lakeforge.sources import files
 from lakeforge.sources.tables import read_table
 from tests.conftest import assert_same, data_dir, duck, rows_of_spark
 
@@ -130,3 +131,19 @@ def test_managed_table_is_not_replaced_by_registration(spark):
     with pytest.raises(ValueError, match="not an external table"):
         layout.register_external(spark, "guard_db", "results", f"{data_dir('odd')}/results.parquet")
     assert spark.catalog.getTable("guard_db.results").tableType == "MANAGED"
+
+
+def test_json_export_is_packed(spark, sf001):
+    out = fresh_dir(spark, "events-json")
+    layout.events_json_export(spark, sf001, out)
+    sizes = files.file_profile(spark, out, "*.json.gz").first()
+    text = spark.read.text(out).selectExpr("sum(octet_length(value))").first()[0]
+    assert sizes.files and sizes.total_bytes * 3 < text
+
+
+def test_clustered_files_hold_few_enough_rows_to_sort(spark, sf001, monkeypatch):
+    rows = read_table(spark, sf001, "web_events").count()
+    monkeypatch.setattr(layout, "SORTED_ROWS", rows // 40)
+    assert {r.files >= 40 for r in layout.cluster_events_two_ways(spark, sf001).collect()} == {True}
+    by_user = layout.cluster_events_by_user(spark, sf001)
+    assert by_user.select("_metadata.file_path").distinct().count() >= 40
