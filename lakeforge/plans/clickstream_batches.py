@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.functions import times
+from lakeforge.operators.dedup import distinct_rows
 from lakeforge.operators.records import decode_messages
 from lakeforge.plans.clickstream import CLICKPATH_EVENTS, purchase_rows, revenue_col
 from lakeforge.session import run_together
@@ -64,7 +65,7 @@ def update_clickstream(spark: SparkSession, messages: DataFrame, folder: str, pa
 
     Equal events are one event; those without a time belong to no day and are left out.  ``parts`` must
     stay the same for a folder."""
-    decoded = decode_messages(messages, schema_of("web_events")).where("event_timestamp IS NOT NULL").distinct()
+    decoded = distinct_rows(decode_messages(messages, schema_of("web_events")).where("event_timestamp IS NOT NULL"))
     dated = store.with_key_part(decoded, ["user_id"], parts).withColumn(DAY, times.utc_date_of_micros(F.col("event_timestamp")))
     batch = store.stage(dated, "clickstream-batch")
     dates = [r[DAY] for r in batch.select(DAY).distinct().collect()]

@@ -50,3 +50,16 @@ def test_no_messages(spark):
     none = spark.read.parquet(f"{data_dir('odd')}/web_events.parquet").limit(0)
     clickstream_batches.update_clickstream(spark, encode_messages(none, F.col("user_id"), "clicks", F.lit(0)), folder)
     assert clickstream_batches.stored_days(spark, folder).count() == 0
+
+
+def test_copies_in_a_batch_are_looked_for_only_where_rows_meet(spark, monkeypatch):
+    plans, stage = [], store.stage
+
+    def seen(df, name="staging"):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stage(df, name)
+
+    monkeypatch.setattr(store, "stage", seen)
+    events = spark.read.parquet(f"{data_dir()}/web_events.parquet").limit(100)
+    clickstream_batches.update_clickstream(spark, encode_messages(events, F.col("user_id"), "clicks", F.lit(0)), fresh_dir(spark, "clicks"), parts=2)
+    assert "Aggregate" in plans[0] and "Aggregate" not in plans[0].split("REPARTITION_BY_COL")[1]
